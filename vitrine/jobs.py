@@ -147,3 +147,79 @@ def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     return features.approx_feature_medians(features.customer_features(read_table(spark, folder, "merged_data")))
+
+
+# --- composed reports -------------------------------------------------------
+
+def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.overview import overview_report as report
+    orders = read_table(spark, folder, "orders_merged")
+    return report(orders, read_table(spark, folder, "sales_reviews"), read_table(spark, folder, "product_reviews"),
+                  read_table(spark, folder, "geo_orders"), dates.resolve_range(orders))
+
+
+def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.reports import rfm_report as report
+    return report(read_table(spark, folder, "merged_data"), _default_range(spark, folder), report_as_of())
+
+
+def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.reports import segmentation_report as report
+    return report(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
+
+
+# --- segments ---------------------------------------------------------------
+
+def _z_with_raw(spark: SparkSession, folder: str) -> DataFrame:
+    raw = features.customer_features(read_table(spark, folder, "merged_data"))
+    return features.prepare_features(raw, keep=features.FEATURES)
+
+
+def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import segments
+    from vitrine.session import materialize
+    raw = materialize(features.customer_features(read_table(spark, folder, "merged_data")))
+    z = features.prepare_features(raw)
+    return segments.kmeans_fit_frame(spark, z, segments.fit_kmeans(z))
+
+
+def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import segments
+    return segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES).select(
+        "customer_unique_id", "cluster")
+
+
+def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import segments
+    return segments.cluster_sizes(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import segments
+    return segments.cluster_profiles(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
+
+
+def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import segments
+    return segments.cluster_points(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
+
+
+def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit preprocessing and centres on the default range and save them as a model."""
+    from vitrine.plans import scoring
+    from vitrine.session import work_path
+    model = scoring.fit_model(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
+    scoring.save_model(spark, model, work_path(spark, "models", "feature_statistics"))
+    return scoring.statistics_frame(spark, model)
+
+
+def segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on the first half of the history, save, reload and label the second half."""
+    from vitrine.operators import segments
+    from vitrine.plans import scoring
+    from vitrine.session import work_path
+    merged = read_table(spark, folder, "merged_data")
+    fit_range, score_range = scoring.split_range(_default_range(spark, folder))
+    path = work_path(spark, "models", "segment_scoring")
+    scoring.save_model(spark, scoring.fit_model(merged, fit_range, segments.SEGMENT_PROTOTYPES), path)
+    return scoring.score(merged, score_range, scoring.load_model(spark, path))

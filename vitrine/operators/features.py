@@ -105,26 +105,32 @@ def fit_feature_stats(features: DataFrame) -> FeatureStats:
                         int(row["_n"]))
 
 
-def standardize(imputed: DataFrame, stats: FeatureStats, keep: tuple = ()) -> DataFrame:
-    """Add ``z_*`` columns: (x - mean) / std, or 0.0 where the deviation is 0 or undefined."""
+def z_columns(stats: FeatureStats) -> list:
+    """``z_*`` columns from raw features: fill with the median, then (x - mean) / std.
+
+    A feature whose deviation is 0 (or undefined) gives 0.0.
+    """
     zs = []
     for f in FEATURES:
+        x = F.coalesce(F.col(f).cast("double"), F.lit(float(stats.medians[f])))
         mean, std = stats.means[f], stats.stds[f]
         if mean is None or std is None or std == 0.0:
             zs.append(F.lit(0.0).alias(f"z_{f}"))
         else:
-            zs.append(((F.col(f) - F.lit(float(mean))) / F.lit(float(std))).alias(f"z_{f}"))
-    return imputed.select(CUSTOMER, *keep, *zs)
+            zs.append(((x - F.lit(float(mean))) / F.lit(float(std))).alias(f"z_{f}"))
+    return zs
 
 
-def prepare_features(features: DataFrame, stats: FeatureStats | None = None) -> DataFrame:
+def prepare_features(features: DataFrame, stats: FeatureStats | None = None, keep: tuple = ()) -> DataFrame:
     """Median-imputed, standardised features: one z-vector per customer.
 
     ``stats`` defaults to statistics fitted on ``features`` themselves;
-    passing saved statistics scores new customers without refitting.
+    passing saved statistics scores new customers without refitting.  Raw
+    columns named in ``keep`` are carried along, so later summaries of raw
+    features need no join back to the customers.
     """
     stats = stats or fit_feature_stats(features)
-    return standardize(impute(features, stats.medians), stats)
+    return features.select(CUSTOMER, *keep, *z_columns(stats))
 
 
 def feature_statistics_frame(spark, stats: FeatureStats) -> DataFrame:
@@ -178,15 +184,34 @@ SELECT f.customer_unique_id, {cols} FROM f, m
 
 
 def z_features_sql(features_sql: str) -> str:
-    """Reference SQL: standardised imputed features over the rows of ``features_sql``."""
-    stats = ", ".join(f"avg({f}) AS a_{f}, stddev_pop({f}) AS s_{f}" for f in FEATURES)
-    cols = ", ".join(
-        f"CASE WHEN s.s_{f} = 0 OR s.s_{f} IS NULL THEN 0.0 ELSE (i.{f} - s.a_{f}) / s.s_{f} END AS z_{f}" for f in FEATURES)
+    """Reference SQL: raw features and their standardised imputed values (``z_*``) per customer."""
+    fill = ", ".join(f"coalesce(median({f}), 0.0) AS m_{f}" for f in FEATURES)
+    imputed = ", ".join(f"coalesce(CAST(f.{f} AS DOUBLE), m.m_{f}) AS i_{f}" for f in FEATURES)
+    stats = ", ".join(f"avg(i_{f}) AS a_{f}, stddev_pop(i_{f}) AS s_{f}" for f in FEATURES)
+    zs = ", ".join(
+        f"CASE WHEN s.s_{f} = 0 OR s.s_{f} IS NULL THEN 0.0 ELSE (i.i_{f} - s.a_{f}) / s.s_{f} END AS z_{f}"
+        for f in FEATURES)
+    raw = ", ".join(f"i.{f}" for f in FEATURES)
     return f"""
-WITH i AS ({imputed_features_sql(features_sql)}), s AS (SELECT {stats} FROM i)
-SELECT i.customer_unique_id, {cols} FROM i, s
+WITH f AS ({features_sql}), m AS (SELECT {fill} FROM f),
+i AS (SELECT f.*, {imputed} FROM f, m), s AS (SELECT {stats} FROM i)
+SELECT i.customer_unique_id, {raw}, {zs} FROM i, s
 """
 
 
+def feature_statistics_sql(features_sql: str) -> str:
+    """Reference SQL: per feature, fill median, mean and population deviation of the imputed values."""
+    parts = []
+    for f in FEATURES:
+        parts.append(f"""
+SELECT '{f}' AS feature, coalesce(median({f}), 0.0) AS median,
+       avg(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))) AS mean,
+       stddev_pop(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))) AS std_pop,
+       count(*) AS customers
+FROM f""")
+    return f"WITH f AS ({features_sql})" + "\nUNION ALL".join(parts)
+
+
 IMPUTE_MEDIAN_SQL = imputed_features_sql(CUSTOMER_FEATURES_SQL)
-PREPARE_FEATURES_SQL = z_features_sql(CUSTOMER_FEATURES_SQL)
+Z_FEATURES_SQL = z_features_sql(CUSTOMER_FEATURES_SQL)
+PREPARE_FEATURES_SQL = ("SELECT customer_unique_id, " + ", ".join(Z_FEATURES) + f" FROM ({Z_FEATURES_SQL})")

@@ -72,19 +72,34 @@ def approx_distinct_customers_by_month(merged: DataFrame, rsd: float = 0.01) ->
         F.approx_count_distinct("customer_unique_id", rsd).alias("customers"), F.count(F.lit(1)).alias("rows"))
 
 
+PURCHASE_TEXT_SQL_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+# Reference SQL (DuckDB dialect) fragments for the purchase-text parsers.
+LENIENT_PURCHASE_SQL = (f"CASE WHEN regexp_full_match(order_purchase_timestamp, '{PURCHASE_TEXT_SQL_PATTERN}') "
+                        "THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END")
+STRICT_PURCHASE_SQL = (f"CASE WHEN order_purchase_timestamp IS NULL OR order_purchase_timestamp = '' THEN NULL "
+                       f"WHEN regexp_full_match(order_purchase_timestamp, '{PURCHASE_TEXT_SQL_PATTERN}') "
+                       "THEN CAST(order_purchase_timestamp AS TIMESTAMP) "
+                       "ELSE CAST(error('invalid order_purchase_timestamp text') AS TIMESTAMP) END")
+DEFAULT_RANGE_SQL = ("ts BETWEEN (SELECT CAST(CAST(min(order_purchase_timestamp) AS DATE) AS TIMESTAMP) FROM orders_merged) "
+                     "AND (SELECT CAST(CAST(max(order_purchase_timestamp) AS DATE) AS TIMESTAMP) FROM orders_merged)")
+
+
+def parsed_rows_sql(where: str = "TRUE", strict: bool = False) -> str:
+    """Reference SQL: customer-item rows with their parsed purchase time ``ts``, filtered by ``where``."""
+    parse = STRICT_PURCHASE_SQL if strict else LENIENT_PURCHASE_SQL
+    return f"SELECT * FROM (SELECT *, {parse} AS ts FROM merged_data) WHERE {where}"
+
+
 def rfm_sql(as_of_sql: str, where: str = "TRUE", strict: bool = False) -> str:
     """Reference SQL (DuckDB dialect) for the customer-month RFM table."""
-    parse = ("CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-             "THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END")
     return f"""
-WITH parsed AS (
-  SELECT *, {parse} AS ts FROM merged_data),
-rows AS (SELECT * FROM parsed WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL AND ({where}))
+WITH rows AS ({parsed_rows_sql(where, strict)})
 SELECT CAST(date_trunc('month', ts) AS TIMESTAMP) AS month, customer_unique_id,
        CAST(floor((epoch_us({as_of_sql}) - epoch_us(max(ts))) / 86400000000.0) AS BIGINT) AS recency,
        count(order_id) AS frequency,
        coalesce(CAST(sum(CAST(price AS DECIMAL(22,6))) AS DOUBLE), 0.0) AS monetary
-FROM rows GROUP BY 1, 2
+FROM rows WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY 1, 2
 """
 
 
@@ -98,12 +113,8 @@ FROM cm GROUP BY month
 """
 
 
-APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """
-WITH rows AS (
-  SELECT customer_unique_id,
-         CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END AS ts
-  FROM merged_data)
+APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = f"""
+WITH rows AS ({parsed_rows_sql()})
 SELECT CAST(date_trunc('month', ts) AS TIMESTAMP) AS month, count(DISTINCT customer_unique_id) AS customers,
        count(*) AS rows
 FROM rows WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY 1

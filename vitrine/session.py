@@ -124,3 +124,14 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame reading it back.
+
+    Used before algorithms that scan the same (aggregated) data many times:
+    later passes read the stored rows instead of recomputing the lineage, and
+    a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
