@@ -223,3 +223,42 @@ def segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "models", "segment_scoring")
     scoring.save_model(spark, scoring.fit_model(merged, fit_range, segments.SEGMENT_PROTOTYPES), path)
     return scoring.score(merged, score_range, scoring.load_model(spark, path))
+
+
+# --- input checks -------------------------------------------------------------
+
+def _five_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from vitrine.schemas import TABLES
+    return {name: read_table(spark, folder, name) for name in TABLES}
+
+
+def purchase_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify purchase text and write the invalid rows to the quarantine folder."""
+    from vitrine.operators import quality
+    from vitrine.plans.checks import write_purchase_quarantine
+    from vitrine.session import work_path
+    parsed = quality.purchase_time_parse(read_table(spark, folder, "merged_data"))
+    write_purchase_quarantine(parsed, work_path(spark, "quarantine", "purchase_time"))
+    return parsed
+
+
+def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.checks import quarantine_sources
+    from vitrine.session import work_path
+    return quarantine_sources(spark, _five_tables(spark, folder), work_path(spark, "quarantine", "sources"))
+
+
+def dedupe_sources(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.checks import dedupe_tables
+    from vitrine.session import work_path
+    return dedupe_tables(spark, _five_tables(spark, folder), work_path(spark, "deduplicated"))
+
+
+def missing_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.checks import missing_token_report as report
+    return report(_five_tables(spark, folder))
+
+
+def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import quality
+    return quality.timeline_anomalies(read_table(spark, folder, "orders_merged"))
