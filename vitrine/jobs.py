@@ -262,3 +262,43 @@ def missing_token_report(spark: SparkSession, folder: str) -> DataFrame:
 def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.operators import quality
     return quality.timeline_anomalies(read_table(spark, folder, "orders_merged"))
+
+
+# --- persisted results ---------------------------------------------------------
+
+def _store(spark: SparkSession, kind: str, folder: str) -> str:
+    """A store under the checkpoint folder, one per source folder so different inputs never mix."""
+    import hashlib
+    from vitrine.session import work_path
+    return work_path(spark, kind, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
+
+
+def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute both dashboard pages for the default range and publish the nine tables."""
+    from vitrine.plans.publish import dashboard_publish as publish
+    tables = _five_tables(spark, folder)
+    return publish(spark, tables, dates.resolve_range(tables["orders_merged"]), report_as_of(),
+                   _store(spark, "dashboard", folder))
+
+
+def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly overview partitions for every month of the history (pending months only)."""
+    from vitrine.plans.publish import overview_backfill as backfill
+    tables = _five_tables(spark, folder)
+    bounds = dates.resolve_range(tables["orders_merged"])
+    if bounds is None:
+        return spark.createDataFrame([], "month timestamp_ntz, section string, key string, metric string, value double")
+    return backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start, bounds.end)
+
+
+def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the daily batches of the customer-item table to the feature store, 30 days per snapshot."""
+    from vitrine.plans.incremental import customer_features_upsert as upsert
+    return upsert(spark, read_table(spark, folder, "merged_data"), _store(spark, "customer_features", folder),
+                  batches_per_commit=30)
+
+
+def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.plans.incremental import rfm_month_partitions as partitions
+    return partitions(spark, read_table(spark, folder, "merged_data"), _store(spark, "rfm_months", folder),
+                      report_as_of())
