@@ -69,14 +69,16 @@ class FeatureStats:
 def feature_medians(features: DataFrame, only_with_nulls: bool = False) -> dict[str, float]:
     """Exact median of each feature over the customers; 0.0 for an all-null feature.
 
-    With ``only_with_nulls`` the (costlier) median is skipped for features
-    without nulls, whose fill value is never used.
+    With ``only_with_nulls`` the median is skipped for features without
+    nulls, whose fill value is never used.
     """
     columns = list(FEATURES)
     if only_with_nulls:
         row = features.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in FEATURES]).first()
         columns = [f for f in FEATURES if row[f] > 0]
-    found = exact_medians(features.select(*[F.col(f).cast("double").alias(f) for f in columns]), columns) if columns else {}
+    found = {}
+    if columns:
+        found, _ = exact_medians(features.select(*[F.col(f).cast("double").alias(f) for f in columns]), columns)
     return {f: (found.get(f) if found.get(f) is not None else 0.0) for f in FEATURES}
 
 
@@ -92,17 +94,36 @@ def impute_median(features: DataFrame) -> DataFrame:
 
 
 def fit_feature_stats(features: DataFrame) -> FeatureStats:
-    """Fit medians on raw features, then mean and population deviation on the imputed ones."""
-    medians = feature_medians(features)
-    imputed = impute(features, medians)
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    """Fit medians on raw features, then mean and population deviation of the imputed values.
+
+    One pass yields, per feature, the non-null count, mean and population
+    variance (Spark's stable moment aggregates) next to the first median
+    pivots.  Imputation adds ``n - count`` copies of the median, whose
+    effect on mean and variance is exact by the pairwise combination of
+    moments (Chan et al.), so no second pass over the imputed values is needed.
+    """
+    values = features.select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
+    extra = [F.count(F.lit(1)).alias("_rows")]
     for f in FEATURES:
-        aggs += [F.avg(f).alias(f"{f}_mean"), F.stddev_pop(f).alias(f"{f}_std")]
-    row = imputed.agg(*aggs).first()
-    return FeatureStats(medians,
-                        {f: row[f"{f}_mean"] for f in FEATURES},
-                        {f: row[f"{f}_std"] for f in FEATURES},
-                        int(row["_n"]))
+        extra += [F.avg(f).alias(f"_mean_{f}"), F.var_pop(f).alias(f"_var_{f}")]
+    found, row = exact_medians(values, list(FEATURES), tuple(extra))
+    n = int(row["_rows"])
+    medians, means, stds = {}, {}, {}
+    for i, f in enumerate(FEATURES):
+        median = found[f] if found[f] is not None else 0.0
+        medians[f] = median
+        n_a = int(row[f"_n{i}"])
+        if n == 0:
+            means[f], stds[f] = None, None
+            continue
+        mean_a = row[f"_mean_{f}"] if n_a else 0.0
+        m2_a = (row[f"_var_{f}"] or 0.0) * n_a
+        n_b = n - n_a
+        delta = median - mean_a
+        means[f] = mean_a + delta * n_b / n if n_a else median
+        m2 = m2_a + delta * delta * n_a * n_b / n
+        stds[f] = (max(m2, 0.0) / n) ** 0.5
+    return FeatureStats(medians, means, stds, n)
 
 
 def z_columns(stats: FeatureStats) -> list:
