@@ -137,12 +137,18 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.customer_features(read_table(spark, folder, "merged_data"))
 
 
+def _stored_customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer features written once to the checkpoint folder, for jobs that scan them several times."""
+    from vitrine.session import materialize
+    return materialize(features.customer_features(read_table(spark, folder, "merged_data")))
+
+
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    return features.impute_median(features.customer_features(read_table(spark, folder, "merged_data")))
+    return features.impute_median(_stored_customer_features(spark, folder))
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.prepare_features(features.customer_features(read_table(spark, folder, "merged_data")))
+    return features.prepare_features(_stored_customer_features(spark, folder))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,15 +177,12 @@ def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- segments ---------------------------------------------------------------
 
 def _z_with_raw(spark: SparkSession, folder: str) -> DataFrame:
-    raw = features.customer_features(read_table(spark, folder, "merged_data"))
-    return features.prepare_features(raw, keep=features.FEATURES)
+    return features.prepare_features(_stored_customer_features(spark, folder), keep=features.FEATURES)
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.operators import segments
-    from vitrine.session import materialize
-    raw = materialize(features.customer_features(read_table(spark, folder, "merged_data")))
-    z = features.prepare_features(raw)
+    z = features.prepare_features(_stored_customer_features(spark, folder))
     return segments.kmeans_fit_frame(spark, z, segments.fit_kmeans(z))
 
 
