@@ -295,10 +295,10 @@ def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the daily batches of the customer-item table to the feature store, 30 days per snapshot."""
+    """Apply the daily batches of the customer-item table to the feature store, 91 days per snapshot."""
     from vitrine.plans.incremental import customer_features_upsert as upsert
     return upsert(spark, read_table(spark, folder, "merged_data"), _store(spark, "customer_features", folder),
-                  batches_per_commit=30)
+                  batches_per_commit=91)
 
 
 def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:

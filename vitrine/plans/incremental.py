@@ -26,7 +26,7 @@ from vitrine.functions.money import MONEY_TYPE
 from vitrine.functions.time import month_start
 from vitrine.operators import rfm
 from vitrine.operators.features import CUSTOMER
-from vitrine.session import list_dir, path_exists, write_marker
+from vitrine.session import list_dir, materialize, path_exists, write_marker
 
 STATE_SUM = "decimal(38,6)"
 NULL_BATCH = "none"
@@ -39,17 +39,25 @@ def batch_day(merged: DataFrame) -> DataFrame:
     return rfm.with_purchase_time(merged).withColumn("_batch", F.col("_purchase_ts").cast("date"))
 
 
-def _partials(rows: DataFrame) -> DataFrame:
-    """Additive per-customer state of a set of rows."""
+def _partials(rows: DataFrame, *keys: str) -> DataFrame:
+    """Additive per-customer (and per ``keys``) state of a set of rows."""
     has_review = "review_score" in rows.columns
     score = F.col("review_score") if has_review else F.lit(None).cast("double")
-    return rows.where(F.col(CUSTOMER).isNotNull()).groupBy(CUSTOMER).agg(
+    return rows.where(F.col(CUSTOMER).isNotNull()).groupBy(*keys, CUSTOMER).agg(
         F.count("order_id").alias("rows"), F.count("price").alias("priced"),
         F.sum(F.col("price").cast(MONEY_TYPE)).cast(STATE_SUM).alias("price_sum"),
         F.count(score).alias("scored"), F.sum(score.cast(MONEY_TYPE)).cast(STATE_SUM).alias("score_sum"),
         F.lit(has_review).alias("has_review"))
 
 
+def _combine(partials: DataFrame) -> DataFrame:
+    """Sum per-day partial states into one state per customer."""
+    return partials.groupBy(CUSTOMER).agg(
+        F.sum("rows").alias("rows"), F.sum("priced").alias("priced"),
+        F.sum("price_sum").cast(STATE_SUM).alias("price_sum"), F.sum("scored").alias("scored"),
+        F.sum("score_sum").cast(STATE_SUM).alias("score_sum"), F.bool_or("has_review").alias("has_review"))
+
+
 def merge_state(state: DataFrame | None, partials: DataFrame) -> DataFrame:
     """Customers updated in place (sums added) and new customers inserted."""
     if state is None:
@@ -95,8 +103,8 @@ def applied_through(spark: SparkSession, store: str) -> str | None:
     return snaps[-1][1] if snaps else None
 
 
-def apply_batches(spark: SparkSession, rows: DataFrame, store: str, batches: list, through: str) -> None:
-    """Merge the rows of ``batches`` (dates, or ``None`` for rows without a time) as one new snapshot."""
+def apply_batches(spark: SparkSession, daily: DataFrame, store: str, batches: list, through: str) -> None:
+    """Merge the per-day partial states of ``batches`` (dates, ``None`` = rows without a time) as one snapshot."""
     snaps = _snapshots(spark, store)
     state = spark.read.parquet(f"{store}/{snaps[-1][2]}") if snaps else None
     dates = [b for b in batches if b is not None]
@@ -104,7 +112,7 @@ def apply_batches(spark: SparkSession, rows: DataFrame, store: str, batches: lis
     if None in batches:
         cond = cond | F.col("_batch").isNull()
     version = (snaps[-1][0] + 1) if snaps else 1
-    merged = merge_state(state, _partials(rows.where(cond)))
+    merged = merge_state(state, _combine(daily.where(cond)))
     merged.write.mode("overwrite").parquet(f"{store}/v={version:06d}__through={through}")
 
 
@@ -122,15 +130,20 @@ def customer_features_upsert(spark: SparkSession, merged: DataFrame, store: str,
                              batches_per_commit: int = 1) -> DataFrame:
     """Apply every pending daily batch of ``merged`` to the store, in date order.
 
-    ``batches_per_commit`` consecutive batches are merged per snapshot (1 =
-    one snapshot per day).  Returns the features of the newest snapshot.
+    The input is aggregated once per (day, customer) and written to the
+    checkpoint folder, so each snapshot merges only its days' partial states
+    instead of scanning the input again.  ``batches_per_commit`` consecutive
+    batches are merged per snapshot (1 = one snapshot per day).  Returns the
+    features of the newest snapshot.
     """
     rows = batch_day(merged)
     pending = pending_batches(spark, rows, store)
-    for i in range(0, len(pending), batches_per_commit):
-        group = pending[i:i + batches_per_commit]
-        last = group[-1]
-        apply_batches(spark, rows, store, group, NULL_BATCH if last is None else last.isoformat())
+    if pending:
+        daily = materialize(_partials(rows, "_batch"))
+        for i in range(0, len(pending), batches_per_commit):
+            group = pending[i:i + batches_per_commit]
+            last = group[-1]
+            apply_batches(spark, daily, store, group, NULL_BATCH if last is None else last.isoformat())
     snaps = _snapshots(spark, store)
     if not snaps:
         return features_from_state(_partials(rows.where(F.lit(False))))
