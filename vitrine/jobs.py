@@ -13,11 +13,24 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import dates, delivery, features, payments, reviews, rfm
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_table, table_files
+
+_RANGE_CACHE: dict = {}
 
 
 def _default_range(spark: SparkSession, folder: str):
-    return dates.resolve_range(read_table(spark, folder, "orders_merged"))
+    """The default purchase-date range of the order table in ``folder``.
+
+    The bounds are reused while the table's files are unchanged, so a series
+    of dashboard jobs scans for them once.
+    """
+    key = table_files(spark, folder, "orders_merged")
+    if not key or key not in _RANGE_CACHE:
+        found = dates.resolve_range(read_table(spark, folder, "orders_merged"))
+        if not key:
+            return found
+        _RANGE_CACHE[key] = found
+    return _RANGE_CACHE[key]
 
 
 def report_as_of() -> _dt.datetime:
@@ -34,19 +47,18 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
-    orders = read_table(spark, folder, "orders_merged")
-    return dates.filter_date_range(orders, dates.resolve_range(orders))
+    return dates.filter_date_range(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
 
 
 def restrict_to_orders(spark: SparkSession, folder: str) -> DataFrame:
-    orders = read_table(spark, folder, "orders_merged")
     from vitrine.operators.orders import kept_orders, restrict_to_orders as semi
-    return semi(read_table(spark, folder, "sales_reviews"), kept_orders(orders, dates.resolve_range(orders)))
+    orders = read_table(spark, folder, "orders_merged")
+    return semi(read_table(spark, folder, "sales_reviews"), kept_orders(orders, _default_range(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "orders_merged")
-    return reviews.seller_performance(read_table(spark, folder, "sales_reviews"), orders, dates.resolve_range(orders))
+    return reviews.seller_performance(read_table(spark, folder, "sales_reviews"), orders, _default_range(spark, folder))
 
 
 def seller_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +68,8 @@ def seller_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_reviews(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "orders_merged")
-    return reviews.category_reviews(read_table(spark, folder, "product_reviews"), orders, dates.resolve_range(orders))
+    return reviews.category_reviews(read_table(spark, folder, "product_reviews"), orders,
+                                    _default_range(spark, folder))
 
 
 def category_reviews_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +82,7 @@ def processing_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_processing(spark: SparkSession, folder: str) -> DataFrame:
-    orders = read_table(spark, folder, "orders_merged")
-    return payments.payment_processing(orders, dates.resolve_range(orders))
+    return payments.payment_processing(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
 
 
 def payment_processing_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +173,7 @@ def overview_report(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.plans.overview import overview_report as report
     orders = read_table(spark, folder, "orders_merged")
     return report(orders, read_table(spark, folder, "sales_reviews"), read_table(spark, folder, "product_reviews"),
-                  read_table(spark, folder, "geo_orders"), dates.resolve_range(orders))
+                  read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
 
 
 def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +292,7 @@ def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Compute both dashboard pages for the default range and publish the nine tables."""
     from vitrine.plans.publish import dashboard_publish as publish
     tables = _five_tables(spark, folder)
-    return publish(spark, tables, dates.resolve_range(tables["orders_merged"]), report_as_of(),
+    return publish(spark, tables, _default_range(spark, folder), report_as_of(),
                    _store(spark, "dashboard", folder))
 
 
@@ -288,7 +300,7 @@ def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly overview partitions for every month of the history (pending months only)."""
     from vitrine.plans.publish import overview_backfill as backfill
     tables = _five_tables(spark, folder)
-    bounds = dates.resolve_range(tables["orders_merged"])
+    bounds = _default_range(spark, folder)
     if bounds is None:
         return spark.createDataFrame([], "month timestamp_ntz, section string, key string, metric string, value double")
     return backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start, bounds.end)
