@@ -220,3 +220,9 @@ def test_z_scores_have_zero_mean_and_unit_variance(spark):
     for c in features.Z_FEATURES:
         assert abs(stats[f"m_{c}"]) < 1e-9
         assert abs(stats[f"v_{c}"] - 1.0) < 1e-9 or abs(stats[f"v_{c}"]) < 1e-12
+
+
+def test_coerce_numeric(spark):
+    from vitrine.functions.money import coerce_numeric
+    df = spark.createDataFrame([("1.5",), ("x",), ("NaN",), (None,), ("-2",)], "v string")
+    assert [r[0] for r in df.select(coerce_numeric(F.col("v"))).collect()] == [1.5, None, None, None, -2.0]

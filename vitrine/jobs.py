@@ -317,3 +317,24 @@ def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.plans.incremental import rfm_month_partitions as partitions
     return partitions(spark, read_table(spark, folder, "merged_data"), _store(spark, "rfm_months", folder),
                       report_as_of())
+
+
+# --- per-row time columns -------------------------------------------------------
+
+def try_parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import timestamps
+    return timestamps.try_parse_timestamp(read_table(spark, folder, "merged_data"))
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import timestamps
+    return timestamps.parse_timestamp(read_table(spark, folder, "merged_data"))
+
+
+def purchase_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import timestamps
+    return timestamps.purchase_buckets(read_table(spark, folder, "orders_merged"))
+
+
+def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.customer_recency(read_table(spark, folder, "merged_data"), report_as_of())

@@ -119,3 +119,21 @@ SELECT CAST(date_trunc('month', ts) AS TIMESTAMP) AS month, count(DISTINCT custo
        count(*) AS rows
 FROM rows WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY 1
 """
+
+
+def customer_recency(merged: DataFrame, as_of=None) -> DataFrame:
+    """Per customer over the whole history: latest valid purchase and whole days from it to ``as_of``."""
+    rows = with_purchase_time(merged).where(F.col(_TS).isNotNull() & F.col("customer_unique_id").isNotNull())
+    return rows.groupBy("customer_unique_id").agg(F.max(_TS).alias("latest_purchase")).select(
+        "customer_unique_id", "latest_purchase",
+        recency_days(F.col("latest_purchase"), as_of_column(as_of)).alias("recency"))
+
+
+def customer_recency_sql(as_of_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) for :func:`customer_recency`."""
+    return f"""
+WITH rows AS ({parsed_rows_sql()})
+SELECT customer_unique_id, max(ts) AS latest_purchase,
+       CAST(floor((epoch_us({as_of_sql}) - epoch_us(max(ts))) / 86400000000.0) AS BIGINT) AS recency
+FROM rows WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY customer_unique_id
+"""
