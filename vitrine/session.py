@@ -40,10 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     setting is absent, which is what tests and notebooks need.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    applied = spark.sparkContext.getCheckpointDir()
+    if configured and not applied:
+        spark.sparkContext.setCheckpointDir(configured)
+    if configured or applied:
+        return (configured or applied).rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
