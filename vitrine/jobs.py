@@ -338,3 +338,16 @@ def purchase_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.customer_recency(read_table(spark, folder, "merged_data"), report_as_of())
+
+
+# --- delivery promises ------------------------------------------------------------
+
+def late_deliveries_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import promises
+    return promises.late_deliveries_monthly(read_table(spark, folder, "orders_merged"))
+
+
+def seller_shipping_delays(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import promises
+    return promises.seller_shipping_delays(read_table(spark, folder, "sales_reviews"),
+                                           read_table(spark, folder, "orders_merged"))
