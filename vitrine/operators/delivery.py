@@ -103,11 +103,13 @@ def city_delivery_daily(geo_orders: DataFrame) -> DataFrame:
     return delivery_metrics(rows, "day", coordinates=False).select("day", CITY, "delivery_time", "total_orders")
 
 
-def approx_city_delivery_quantiles(geo_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_city_delivery_quantiles(geo_orders: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per city, approximate median and 90th percentile of delivery hours.
 
     Quantile sketches merge map-side, so a hot city is summarised in pieces;
-    the rank error is at most ``deliveries / accuracy``.
+    the rank error is at most ``deliveries / accuracy`` (a tenth of the 1%
+    a dashboard needs), which keeps each city's sketch small when there are
+    many cities.
     """
     hours = F.col(_MICROS) / F.lit(float(MICROS_PER_HOUR))
     return (
