@@ -87,3 +87,21 @@ def test_saved_model_scores_without_refitting(spark, merged, tmp_path):
     expect = {r["customer_unique_id"]: r["z_total_spending"] for r in direct.collect()}
     for r in scored.collect():
         assert r["z_total_spending"] == pytest.approx(expect[r["customer_unique_id"]])
+
+
+def _z_rows(spark, vectors):
+    return spark.createDataFrame([(f"c{i}", *v) for i, v in enumerate(vectors)],
+                                 "customer_unique_id string, " + ", ".join(f"{z} double" for z in features.Z_FEATURES))
+
+
+def test_repeated_vectors_still_give_four_clusters(spark):
+    points = [(0.0, 0.0, 0.0, 0.0), (5.0, 0.0, 0.0, 0.0), (0.0, 5.0, 0.0, 0.0), (0.0, 0.0, 5.0, 0.0)]
+    z = _z_rows(spark, [p for p in points for _ in range(3)])
+    centres = segments.fit_kmeans(z)
+    assert sorted(centres) == sorted(points)
+
+
+def test_fewer_distinct_vectors_than_clusters_fail(spark):
+    z = _z_rows(spark, [(0.0, 0.0, 0.0, 0.0)] * 3 + [(1.0, 1.0, 1.0, 1.0)] * 3)
+    with pytest.raises(segments.TooFewCustomersError):
+        segments.fit_kmeans(z)
