@@ -23,6 +23,10 @@ from vitrine.functions.money import exact_mean, exact_sum
 from vitrine.operators.selection import exact_medians
 
 CUSTOMER = "customer_unique_id"
+# z-scores, fitted means and deviations and segment means are reported to
+# this many decimals: their floating-point sums depend on the order rows are
+# added in, so only the digits that every partitioning agrees on are kept.
+REPORTED_DECIMALS = 9
 FEATURES = ("transaction_count", "avg_order_value", "total_spending", "avg_review_score")
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 
@@ -138,7 +142,7 @@ def z_columns(stats: FeatureStats) -> list:
         if mean is None or std is None or std == 0.0:
             zs.append(F.lit(0.0).alias(f"z_{f}"))
         else:
-            zs.append(((x - F.lit(float(mean))) / F.lit(float(std))).alias(f"z_{f}"))
+            zs.append(F.round((x - F.lit(float(mean))) / F.lit(float(std)), REPORTED_DECIMALS).alias(f"z_{f}"))
     return zs
 
 
@@ -155,8 +159,11 @@ def prepare_features(features: DataFrame, stats: FeatureStats | None = None, kee
 
 
 def feature_statistics_frame(spark, stats: FeatureStats) -> DataFrame:
-    return spark.createDataFrame(
+    """The fitted statistics as a table, mean and deviation to :data:`REPORTED_DECIMALS` places."""
+    frame = spark.createDataFrame(
         stats.rows(), "feature string, median double, mean double, std_pop double, customers bigint")
+    return frame.select("feature", "median", F.round("mean", REPORTED_DECIMALS).alias("mean"),
+                        F.round("std_pop", REPORTED_DECIMALS).alias("std_pop"), "customers")
 
 
 def approx_feature_medians(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -210,7 +217,7 @@ def z_features_sql(features_sql: str) -> str:
     imputed = ", ".join(f"coalesce(CAST(f.{f} AS DOUBLE), m.m_{f}) AS i_{f}" for f in FEATURES)
     stats = ", ".join(f"avg(i_{f}) AS a_{f}, stddev_pop(i_{f}) AS s_{f}" for f in FEATURES)
     zs = ", ".join(
-        f"CASE WHEN s.s_{f} = 0 OR s.s_{f} IS NULL THEN 0.0 ELSE (i.i_{f} - s.a_{f}) / s.s_{f} END AS z_{f}"
+        f"CASE WHEN s.s_{f} = 0 OR s.s_{f} IS NULL THEN 0.0 ELSE round((i.i_{f} - s.a_{f}) / s.s_{f}, 9) END AS z_{f}"
         for f in FEATURES)
     raw = ", ".join(f"i.{f}" for f in FEATURES)
     return f"""
@@ -226,8 +233,8 @@ def feature_statistics_sql(features_sql: str) -> str:
     for f in FEATURES:
         parts.append(f"""
 SELECT '{f}' AS feature, coalesce(median({f}), 0.0) AS median,
-       avg(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))) AS mean,
-       stddev_pop(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))) AS std_pop,
+       round(avg(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))), 9) AS mean,
+       round(stddev_pop(coalesce(CAST({f} AS DOUBLE), (SELECT coalesce(median({f}), 0.0) FROM f))), 9) AS std_pop,
        count(*) AS customers
 FROM f""")
     return f"WITH f AS ({features_sql})" + "\nUNION ALL".join(parts)

@@ -101,7 +101,8 @@ def _segment_scoring_sql() -> str:
     stats = ", ".join(f"avg(i_{f}) AS a_{f}, stddev_pop(i_{f}) AS s_{f}" for f in feats.FEATURES)
     zs = ", ".join(
         f"CASE WHEN s.s_{f} = 0 OR s.s_{f} IS NULL THEN 0.0 "
-        f"ELSE (coalesce(CAST(sc.{f} AS DOUBLE), m.m_{f}) - s.a_{f}) / s.s_{f} END AS z_{f}" for f in feats.FEATURES)
+        f"ELSE round((coalesce(CAST(sc.{f} AS DOUBLE), m.m_{f}) - s.a_{f}) / s.s_{f}, 9) END AS z_{f}"
+        for f in feats.FEATURES)
     z_sql = f"""
 WITH fit AS ({fit}), m AS (SELECT {fill} FROM fit),
 i AS (SELECT {imputed} FROM fit, m), s AS (SELECT {stats} FROM i), sc AS ({score})
