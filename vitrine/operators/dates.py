@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.time import ntz
 
 PURCHASE = "order_purchase_timestamp"
+MONTH_PARTITION = "purchase_month"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ class DateRange:
         """Predicate on a ``timestamp_ntz`` column; null timestamps are outside."""
         return ts.between(ntz(self.start), ntz(self.end))
 
+    def month_partitions(self, keep_unparsed: bool = False) -> Column:
+        """Predicate on a ``purchase_month`` partition column selecting the range's months.
+
+        ``keep_unparsed`` also keeps the partition of rows whose purchase
+        text could not be parsed, for jobs that must see (and reject) them.
+        """
+        first = _dt.date(self.start.year, self.start.month, 1)
+        cond = F.col(MONTH_PARTITION).between(F.lit(first), F.lit(self.end))
+        return (cond | F.col(MONTH_PARTITION).isNull()) if keep_unparsed else cond
+
     def __str__(self) -> str:
         return f"{self.start.isoformat()}..{self.end.isoformat()}"
 
@@ -73,6 +84,8 @@ def filter_date_range(df: DataFrame, date_range: DateRange | None, column: str =
     """
     if date_range is None:
         return df.where(F.lit(False))
+    if MONTH_PARTITION in df.columns:
+        df = df.where(date_range.month_partitions())
     return df.where(date_range.contains(F.col(column)))
 
 
