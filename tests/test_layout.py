@@ -53,3 +53,10 @@ def test_strict_parse_still_sees_unparsed_partition(spark, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "merged"))
     with pytest.raises(Exception, match="invalid order_purchase_timestamp"):
         reports.rfm_report(stored, RANGE, "2024-01-01 00:00:00").collect()
+
+
+def test_bounds_from_first_and_last_month(spark, partitioned):
+    from vitrine.operators.dates import resolve_range
+    flat, by_month = partitioned
+    assert resolve_range(read_table(spark, by_month, "orders_merged")) == resolve_range(
+        read_table(spark, flat, "orders_merged"))

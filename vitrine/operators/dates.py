@@ -68,13 +68,30 @@ def resolve_range(orders_merged: DataFrame, start_date=None, end_date=None) -> D
     """
     if start_date is not None and end_date is not None:
         return DateRange.of(start_date, end_date)
-    row = date_bounds(orders_merged).first()
+    row = date_bounds(_bounding_months(orders_merged)).first()
     if row is None or row["min_date"] is None:
         return None
     return DateRange.of(start_date if start_date is not None else row["min_date"],
                         end_date if end_date is not None else row["max_date"])
 
 
+def _bounding_months(orders_merged: DataFrame) -> DataFrame:
+    """For a month-partitioned table, only its first and last month partitions.
+
+    The earliest and latest purchases lie in those two months, so the bounds
+    need not scan the rest; partition values are read from the file paths.
+    """
+    if MONTH_PARTITION not in orders_merged.columns:
+        return orders_merged
+    marker = f"{MONTH_PARTITION}="
+    months = sorted({part[len(marker):len(marker) + 10] for path in orders_merged.inputFiles()
+                     for part in path.split("/") if part.startswith(marker) and part[len(marker):][:1].isdigit()})
+    if not months:
+        return orders_merged
+    firsts = [F.lit(_dt.date.fromisoformat(m)) for m in (months[0], months[-1])]
+    return orders_merged.where(F.col(MONTH_PARTITION).isin(*firsts))
+
+
 def filter_date_range(df: DataFrame, date_range: DateRange | None, column: str = PURCHASE) -> DataFrame:
     """Rows purchased within ``date_range``; every column unchanged.
 
