@@ -57,3 +57,19 @@ def test_payment_stream_is_current_after_each_batch(spark, tmp_path):
     spark.createDataFrame([row(3, "boleto", 4), row(3, "boleto", 4)], ddl).coalesce(1).write.parquet(f"{landing}/b")
     queries.start_payment_processing(stream_table(spark, "orders_merged", landing, 1), out, ck).awaitTermination()
     assert rows_of(queries.payment_processing_result(spark, out)) == [("boleto", 10 / 3, 3), ("voucher", 4.0, 1)]
+
+
+def test_compacted_log_reads_the_same(spark, tmp_path):
+    from vitrine.streaming.sinks import batch_writer, compact, latest_per_key
+    schema = "k string, v bigint"
+    out = str(tmp_path / "log")
+    write = batch_writer(out)
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact(spark, out, ["k"], schema) == 1
+    write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    write(spark.createDataFrame([("b", 4)], schema), 2)  # a replayed batch replaces its first attempt
+    assert rows_of(latest_per_key(spark, out, ["k"], schema)) == [("a", 2), ("b", 4)]
+    write(spark.createDataFrame([("c", 5)], schema), 3)
+    assert compact(spark, out, ["k"], schema) == 3
+    assert rows_of(latest_per_key(spark, out, ["k"], schema)) == [("a", 2), ("b", 4), ("c", 5)]
