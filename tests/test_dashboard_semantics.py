@@ -226,3 +226,16 @@ def test_coerce_numeric(spark):
     from vitrine.functions.money import coerce_numeric
     df = spark.createDataFrame([("1.5",), ("x",), ("NaN",), (None,), ("-2",)], "v string")
     assert [r[0] for r in df.select(coerce_numeric(F.col("v"))).collect()] == [1.5, None, None, None, -2.0]
+
+
+def test_start_after_end_gives_empty_tables(spark, orders):
+    backwards = DateRange.of("2018-01-31", "2018-01-01")
+    assert reviews.seller_performance(frame(spark, SALES, SALES_DDL), orders, backwards).count() == 0
+    assert payments.payment_processing(orders, backwards).count() == 0
+    assert delivery.city_delivery(frame(spark, GEO, GEO_DDL), backwards).count() == 0
+    from vitrine.operators.segments import TooFewCustomersError
+    from vitrine.plans.reports import rfm_report, segmentation_report
+    merged = frame(spark, MERGED, MERGED_DDL).where(F.col("order_purchase_timestamp") != "bad")
+    assert rfm_report(merged, backwards).count() == 0
+    with pytest.raises(TooFewCustomersError):
+        segmentation_report(merged, backwards)
