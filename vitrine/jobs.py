@@ -351,3 +351,9 @@ def seller_shipping_delays(spark: SparkSession, folder: str) -> DataFrame:
     from vitrine.operators import promises
     return promises.seller_shipping_delays(read_table(spark, folder, "sales_reviews"),
                                            read_table(spark, folder, "orders_merged"))
+
+
+def late_deliveries_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    from vitrine.operators import promises
+    return promises.late_deliveries_by_state(read_table(spark, folder, "orders_merged"),
+                                             read_table(spark, folder, "merged_data"))

@@ -44,6 +44,25 @@ def late_deliveries_monthly(orders_merged: DataFrame) -> DataFrame:
                / F.lit(float(MICROS_PER_DAY))).alias("mean_delay_days"))
 
 
+def late_deliveries_by_state(orders_merged: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per customer state and purchase month: delivered orders, orders delivered after the
+    promised date and their share of delivered orders.
+
+    The order-payment table carries the dates, the customer-item table the
+    customer's state; an order's state is the smallest non-null state among
+    its customer-item rows (one per order in clean data).  Both sides are
+    reduced to one row per order before the join.
+    """
+    states = (merged.where(F.col("customer_state").isNotNull()).groupBy("order_id")
+              .agg(F.min("customer_state").alias("customer_state")))
+    orders = order_promises(orders_merged).where(F.col("month").isNotNull()).join(states, "order_id")
+    delivered = F.col("delivered_at").isNotNull() & F.col("promised_at").isNotNull()
+    late = delivered & (F.col("delivered_at").cast("date") > F.col("promised_at").cast("date"))
+    return orders.groupBy("customer_state", "month").agg(
+        F.count_if(delivered).alias("delivered_orders"), F.count_if(late).alias("late_orders"),
+        F.when(F.count_if(delivered) > 0, F.count_if(late) / F.count_if(delivered)).alias("late_share"))
+
+
 def seller_shipping_delays(sales_reviews: DataFrame, orders_merged: DataFrame) -> DataFrame:
     """Per seller: distinct items, items handed to the carrier, items handed over after the
     shipping limit, their share of handed-over items and their mean delay in hours.
@@ -94,6 +113,24 @@ SELECT month, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered
 FROM flags GROUP BY month
 """
 
+LATE_DELIVERIES_BY_STATE_SQL = f"""
+WITH {_ORDER_PROMISES_SQL},
+states AS (
+  SELECT order_id, min(customer_state) AS customer_state FROM merged_data
+  WHERE customer_state IS NOT NULL GROUP BY order_id),
+flags AS (
+  SELECT s.customer_state, o.month,
+         o.delivered_at IS NOT NULL AND o.promised_at IS NOT NULL AS delivered,
+         o.delivered_at IS NOT NULL AND o.promised_at IS NOT NULL
+           AND CAST(o.delivered_at AS DATE) > CAST(o.promised_at AS DATE) AS late
+  FROM orders o JOIN states s ON o.order_id = s.order_id WHERE o.month IS NOT NULL)
+SELECT customer_state, month, count(*) FILTER (WHERE delivered) AS delivered_orders,
+       count(*) FILTER (WHERE late) AS late_orders,
+       CASE WHEN count(*) FILTER (WHERE delivered) > 0
+            THEN (count(*) FILTER (WHERE late)) / (count(*) FILTER (WHERE delivered)) END AS late_share
+FROM flags GROUP BY customer_state, month
+"""
+
 SELLER_SHIPPING_DELAYS_SQL = f"""
 WITH {_ORDER_PROMISES_SQL},
 items AS (
