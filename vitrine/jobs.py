@@ -281,11 +281,18 @@ def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- persisted results ---------------------------------------------------------
 
+STORE_LAYOUT = "layout-1"
+
+
 def _store(spark: SparkSession, kind: str, folder: str) -> str:
-    """A store under the checkpoint folder, one per source folder so different inputs never mix."""
+    """A store under the checkpoint folder, one per source folder so different inputs never mix.
+
+    The layout version is part of the path, so a store written in an older
+    layout is never resumed by a job expecting a newer one.
+    """
     import hashlib
     from vitrine.session import work_path
-    return work_path(spark, kind, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
+    return work_path(spark, "stores", STORE_LAYOUT, kind, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
 
 
 def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
