@@ -9,10 +9,18 @@ Jobs that write tables put them under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import dates, delivery, features, payments, reviews, rfm
+from vitrine.operators import (dates, delivery, features, payments, promises, quality, reviews, rfm, segments,
+                               timestamps)
+from vitrine.operators import orders as order_ops
+from vitrine.plans import checks, incremental, reports, scoring
+from vitrine.plans import overview as overview_plan
+from vitrine.plans import publish as publish_plan
+from vitrine.schemas import TABLES
+from vitrine.session import materialize, work_path
 from vitrine.sources.tables import read_table, table_files
 
 _RANGE_CACHE: dict = {}
@@ -51,9 +59,9 @@ def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restrict_to_orders(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators.orders import kept_orders, restrict_to_orders as semi
     orders = read_table(spark, folder, "orders_merged")
-    return semi(read_table(spark, folder, "sales_reviews"), kept_orders(orders, _default_range(spark, folder)))
+    return order_ops.restrict_to_orders(read_table(spark, folder, "sales_reviews"),
+                                        order_ops.kept_orders(orders, _default_range(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +159,6 @@ def customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Customer features written once to the checkpoint folder, for jobs that scan them several times."""
-    from vitrine.session import materialize
     return materialize(features.customer_features(read_table(spark, folder, "merged_data")))
 
 
@@ -170,20 +177,18 @@ def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
 # --- composed reports -------------------------------------------------------
 
 def overview_report(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.overview import overview_report as report
     orders = read_table(spark, folder, "orders_merged")
-    return report(orders, read_table(spark, folder, "sales_reviews"), read_table(spark, folder, "product_reviews"),
-                  read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
+    return overview_plan.overview_report(orders, read_table(spark, folder, "sales_reviews"),
+                                         read_table(spark, folder, "product_reviews"),
+                                         read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
 
 
 def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.reports import rfm_report as report
-    return report(read_table(spark, folder, "merged_data"), _default_range(spark, folder), report_as_of())
+    return reports.rfm_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder), report_as_of())
 
 
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.reports import segmentation_report as report
-    return report(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
+    return reports.segmentation_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
 
 
 # --- segments ---------------------------------------------------------------
@@ -193,49 +198,39 @@ def _z_with_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import segments
     z = features.prepare_features(_stored_customer_features(spark, folder))
     return segments.kmeans_fit_frame(spark, z, segments.fit_kmeans(z))
 
 
 def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import segments
     return segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES).select(
         "customer_unique_id", "cluster")
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import segments
     return segments.cluster_sizes(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import segments
     return segments.cluster_profiles(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
 def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import segments
     return segments.cluster_points(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
 def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Fit preprocessing and centres on the default range and save them as a model."""
-    from vitrine.plans import scoring
-    from vitrine.session import work_path
     model = scoring.fit_model(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
-    scoring.save_model(spark, model, work_path(spark, "models", "feature_statistics"))
+    scoring.save_model(spark, model, _store(spark, "model_feature_statistics", folder))
     return scoring.statistics_frame(spark, model)
 
 
 def segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the first half of the history, save, reload and label the second half."""
-    from vitrine.operators import segments
-    from vitrine.plans import scoring
-    from vitrine.session import work_path
     merged = read_table(spark, folder, "merged_data")
     fit_range, score_range = scoring.split_range(_default_range(spark, folder))
-    path = work_path(spark, "models", "segment_scoring")
+    path = _store(spark, "model_segment_scoring", folder)
     scoring.save_model(spark, scoring.fit_model(merged, fit_range, segments.SEGMENT_PROTOTYPES), path)
     return scoring.score(merged, score_range, scoring.load_model(spark, path))
 
@@ -243,39 +238,29 @@ def segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # --- input checks -------------------------------------------------------------
 
 def _five_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    from vitrine.schemas import TABLES
     return {name: read_table(spark, folder, name) for name in TABLES}
 
 
 def purchase_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Classify purchase text and write the invalid rows to the quarantine folder."""
-    from vitrine.operators import quality
-    from vitrine.plans.checks import write_purchase_quarantine
-    from vitrine.session import work_path
     parsed = quality.purchase_time_parse(read_table(spark, folder, "merged_data"))
-    write_purchase_quarantine(parsed, work_path(spark, "quarantine", "purchase_time"))
+    checks.write_purchase_quarantine(parsed, _store(spark, "quarantine_purchase_time", folder))
     return parsed
 
 
 def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.checks import quarantine_sources
-    from vitrine.session import work_path
-    return quarantine_sources(spark, _five_tables(spark, folder), work_path(spark, "quarantine", "sources"))
+    return checks.quarantine_sources(spark, _five_tables(spark, folder), _store(spark, "quarantine_sources", folder))
 
 
 def dedupe_sources(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.checks import dedupe_tables
-    from vitrine.session import work_path
-    return dedupe_tables(spark, _five_tables(spark, folder), work_path(spark, "deduplicated"))
+    return checks.dedupe_tables(spark, _five_tables(spark, folder), _store(spark, "deduplicated", folder))
 
 
 def missing_token_report(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.checks import missing_token_report as report
-    return report(_five_tables(spark, folder))
+    return checks.missing_token_report(_five_tables(spark, folder))
 
 
 def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import quality
     return quality.timeline_anomalies(read_table(spark, folder, "orders_merged"))
 
 
@@ -290,56 +275,48 @@ def _store(spark: SparkSession, kind: str, folder: str) -> str:
     The layout version is part of the path, so a store written in an older
     layout is never resumed by a job expecting a newer one.
     """
-    import hashlib
-    from vitrine.session import work_path
     return work_path(spark, "stores", STORE_LAYOUT, kind, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
 
 
 def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Compute both dashboard pages for the default range and publish the nine tables."""
-    from vitrine.plans.publish import dashboard_publish as publish
     tables = _five_tables(spark, folder)
-    return publish(spark, tables, _default_range(spark, folder), report_as_of(),
+    return publish_plan.dashboard_publish(spark, tables, _default_range(spark, folder), report_as_of(),
                    _store(spark, "dashboard", folder))
 
 
 def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly overview partitions for every month of the history (pending months only)."""
-    from vitrine.plans.publish import overview_backfill as backfill
     tables = _five_tables(spark, folder)
     bounds = _default_range(spark, folder)
     if bounds is None:
         return spark.createDataFrame([], "month timestamp_ntz, section string, key string, metric string, value double")
-    return backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start, bounds.end)
+    return publish_plan.overview_backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start,
+                                          bounds.end)
 
 
 def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the daily batches of the customer-item table to the feature store, 91 days per snapshot."""
-    from vitrine.plans.incremental import customer_features_upsert as upsert
-    return upsert(spark, read_table(spark, folder, "merged_data"), _store(spark, "customer_features", folder),
-                  batches_per_commit=91)
+    return incremental.customer_features_upsert(spark, read_table(spark, folder, "merged_data"),
+                                                _store(spark, "customer_features", folder), batches_per_commit=91)
 
 
 def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.plans.incremental import rfm_month_partitions as partitions
-    return partitions(spark, read_table(spark, folder, "merged_data"), _store(spark, "rfm_months", folder),
-                      report_as_of())
+    return incremental.rfm_month_partitions(spark, read_table(spark, folder, "merged_data"),
+                                            _store(spark, "rfm_months", folder), report_as_of())
 
 
 # --- per-row time columns -------------------------------------------------------
 
 def try_parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import timestamps
     return timestamps.try_parse_timestamp(read_table(spark, folder, "merged_data"))
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import timestamps
     return timestamps.parse_timestamp(read_table(spark, folder, "merged_data"))
 
 
 def purchase_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import timestamps
     return timestamps.purchase_buckets(read_table(spark, folder, "orders_merged"))
 
 
@@ -350,17 +327,14 @@ def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
 # --- delivery promises ------------------------------------------------------------
 
 def late_deliveries_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import promises
     return promises.late_deliveries_monthly(read_table(spark, folder, "orders_merged"))
 
 
 def seller_shipping_delays(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import promises
     return promises.seller_shipping_delays(read_table(spark, folder, "sales_reviews"),
                                            read_table(spark, folder, "orders_merged"))
 
 
 def late_deliveries_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    from vitrine.operators import promises
     return promises.late_deliveries_by_state(read_table(spark, folder, "orders_merged"),
                                              read_table(spark, folder, "merged_data"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.money import MONEY_TYPE
-from vitrine.functions.time import micros_between, month_start, recency_days, MICROS_PER_HOUR
+from vitrine.functions.time import MICROS_PER_HOUR, micros_between, month_start, ntz, recency_days
 from vitrine.operators import delivery, payments, reviews, rfm
 from vitrine.operators.dates import PURCHASE, DateRange
 from vitrine.operators.orders import kept_orders, restrict_to_orders
@@ -107,7 +107,6 @@ def rfm_monthly_result(spark: SparkSession, out: str, as_of: _dt.datetime) -> Da
     months = latest_per_key(spark, out, ["month", "customer_unique_id"],
                             "month timestamp_ntz, customer_unique_id string, latest timestamp_ntz, "
                             "frequency bigint, spend decimal(38,6)")
-    from vitrine.functions.time import ntz
     customer_months = months.select(
         "month", "customer_unique_id", recency_days(F.col("latest"), ntz(as_of)).alias("recency"), "frequency",
         F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("monetary"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import path_exists
+from vitrine.session import list_dir, path_exists
 
 
 def batch_writer(path: str):
@@ -32,7 +32,6 @@ def batch_writer(path: str):
 
 def _snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """Newest complete compaction snapshot of an upsert log: (last batch, folder)."""
-    from vitrine.session import list_dir
     done = []
     for name in list_dir(spark, f"{path}_snapshots"):
         if name.startswith("through=") and path_exists(spark, f"{path}_snapshots/{name}/_SUCCESS"):
