@@ -115,3 +115,15 @@ def test_rfm_partitions_recompute_only_changed_months(spark, tables, tmp_path):
     from vitrine.operators.rfm import rfm_customer_month
     expect = rfm_customer_month(changed_input, AS_OF)
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+
+
+def test_rfm_partitions_drop_months_without_input(spark, tables, tmp_path):
+    store = str(tmp_path / "rfm_gone")
+    merged = tables["merged_data"]
+    incremental.rfm_month_partitions(spark, merged, store, AS_OF)
+    first_month = merged.where(F.col("order_purchase_timestamp").startswith("2021-01"))
+    rest = merged.exceptAll(first_month)
+    result = incremental.rfm_month_partitions(spark, rest, store, AS_OF)
+    from vitrine.operators.rfm import rfm_customer_month
+    expect = rfm_customer_month(rest, AS_OF)
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)

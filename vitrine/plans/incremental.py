@@ -170,7 +170,8 @@ def rfm_month_partitions(spark: SparkSession, merged: DataFrame, store: str, as_
 
     Months whose input fingerprint or ``as_of`` changed since they were
     written (or listed in ``rerun``) are recomputed in one pass; other
-    partitions are untouched.  Returns the stored table.
+    partitions are untouched.  Returns the stored table restricted to the
+    months that still have input.
     """
     fps = month_fingerprints(merged)
     marks = {}
@@ -193,7 +194,9 @@ def rfm_month_partitions(spark: SparkSession, merged: DataFrame, store: str, as_
     if not path_exists(spark, f"{store}/data"):
         return spark.createDataFrame([], "month timestamp_ntz, customer_unique_id string, recency bigint, "
                                          "frequency bigint, monetary double")
-    stored = spark.read.schema(RFM_STORE_SCHEMA).parquet(f"{store}/data")
+    # a month whose input has gone keeps its old partition on disk but is not part of the table
+    stored = spark.read.schema(RFM_STORE_SCHEMA).parquet(f"{store}/data").where(
+        F.col("month").isin(*[F.lit(m) for m in sorted(fps)]) if fps else F.lit(False))
     return stored.select(F.col("month").cast("timestamp_ntz").alias("month"), CUSTOMER, "recency", "frequency",
                          "monetary")
 
