@@ -26,12 +26,15 @@ def purchase_month(df: DataFrame) -> F.Column:
     return F.trunc(ts.cast("date"), "month")
 
 
-def write_by_purchase_month(df: DataFrame, path: str) -> None:
+def write_by_purchase_month(df: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by purchase month, replacing the months it contains.
 
-    Rows are clustered by month before writing so each month's folder gets
-    few, large files.
+    No shuffle: every task sorts its own rows by month and writes one file
+    per month it holds (split at ``max_rows_per_file``), so a month with a
+    large share of the data is written by all the tasks that hold it rather
+    than by one.
     """
-    (df.withColumn(PARTITION, purchase_month(df)).repartition(PARTITION)
+    (df.withColumn(PARTITION, purchase_month(df)).sortWithinPartitions(PARTITION)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy(PARTITION).parquet(path))
