@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from vitrine.functions.money import MONEY_TYPE
 from vitrine.functions.time import month_start
 from vitrine.operators import rfm
 from vitrine.operators.features import CUSTOMER
-from vitrine.session import list_dir, materialize, path_exists, write_marker
+from vitrine.session import list_dir, path_exists, remove_own, write_marker
 
 STATE_SUM = "decimal(38,6)"
 NULL_BATCH = "none"
@@ -130,20 +131,27 @@ def customer_features_upsert(spark: SparkSession, merged: DataFrame, store: str,
                              batches_per_commit: int = 1) -> DataFrame:
     """Apply every pending daily batch of ``merged`` to the store, in date order.
 
-    The input is aggregated once per (day, customer) and written to the
-    checkpoint folder, so each snapshot merges only its days' partial states
-    instead of scanning the input again.  ``batches_per_commit`` consecutive
-    batches are merged per snapshot (1 = one snapshot per day).  Returns the
-    features of the newest snapshot.
+    The input is aggregated once per (day, customer) into a staging table
+    range-partitioned and sorted by day and customer: each snapshot's day
+    filter then skips the row groups of other days by their statistics, and a
+    day holding a large share of the rows still spans several tasks.
+    ``batches_per_commit`` consecutive batches are merged per snapshot (1 =
+    one snapshot per day).  Returns the features of the newest snapshot.
     """
     rows = batch_day(merged)
     pending = pending_batches(spark, rows, store)
     if pending:
-        daily = materialize(_partials(rows, "_batch"))
-        for i in range(0, len(pending), batches_per_commit):
-            group = pending[i:i + batches_per_commit]
-            last = group[-1]
-            apply_batches(spark, daily, store, group, NULL_BATCH if last is None else last.isoformat())
+        staging = f"{store}/_partials/{uuid.uuid4().hex}"
+        (_partials(rows, "_batch").repartitionByRange("_batch", CUSTOMER).sortWithinPartitions("_batch", CUSTOMER)
+         .write.parquet(staging))
+        try:
+            daily = spark.read.parquet(staging)
+            for i in range(0, len(pending), batches_per_commit):
+                group = pending[i:i + batches_per_commit]
+                last = group[-1]
+                apply_batches(spark, daily, store, group, NULL_BATCH if last is None else last.isoformat())
+        finally:
+            remove_own(spark, staging)
     snaps = _snapshots(spark, store)
     if not snaps:
         return features_from_state(_partials(rows.where(F.lit(False))))

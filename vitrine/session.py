@@ -138,3 +138,10 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created for its own intermediate data."""
+    fs, jpath = hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
