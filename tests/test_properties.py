@@ -64,3 +64,21 @@ def test_cluster_sizes_cover_every_customer(spark):
     assert sum(r["customers"] for r in sizes) == customers
     assert [r["customers"] for r in sizes] == sorted((r["customers"] for r in sizes), reverse=True)
     assert segments.SEGMENT_PROTOTYPES and len({r["cluster"] for r in sizes}) == len(sizes)
+
+
+def test_monthly_sellers_add_up_to_the_range(spark):
+    folder = data_dir("sf0.01")
+    orders = read_table(spark, folder, "orders_merged")
+    sales = read_table(spark, folder, "sales_reviews")
+    # Jan-Mar 2022 as a range ending at midnight on 1 April; purchases at exactly that instant
+    # would belong to April's month but to the range, so the law needs none of them
+    assert orders.where(F.col("order_purchase_timestamp") == F.lit("2022-04-01 00:00:00").cast("timestamp_ntz")).count() == 0
+    first_rows = orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("first"),
+                                                F.max("order_purchase_timestamp").alias("last"))
+    assert first_rows.where(F.col("first").cast("date") != F.col("last").cast("date")).count() == 0
+    ranged = {r["seller_id"]: r["total_sales"] for r in reviews.seller_performance(
+        sales, orders, DateRange.of("2022-01-01", "2022-04-01")).collect()}
+    monthly = reviews.seller_performance_monthly(sales, orders).where(
+        F.col("month").between(F.lit("2022-01-01").cast("timestamp_ntz"), F.lit("2022-03-01").cast("timestamp_ntz")))
+    summed = {r["seller_id"]: r["n"] for r in monthly.groupBy("seller_id").agg(F.sum("total_sales").alias("n")).collect()}
+    assert summed == ranged
