@@ -60,3 +60,13 @@ def test_bounds_from_first_and_last_month(spark, partitioned):
     flat, by_month = partitioned
     assert resolve_range(read_table(spark, by_month, "orders_merged")) == resolve_range(
         read_table(spark, flat, "orders_merged"))
+
+
+def test_rfm_partitions_from_month_partitioned_input(spark, partitioned, tmp_path):
+    from vitrine.operators.rfm import rfm_customer_month
+    from vitrine.plans.incremental import rfm_month_partitions
+    flat, by_month = partitioned
+    stored = rfm_month_partitions(spark, read_table(spark, by_month, "merged_data"), str(tmp_path / "rfm"),
+                                  "2024-01-01 00:00:00")
+    expect = rfm_customer_month(read_table(spark, flat, "merged_data"), "2024-01-01 00:00:00")
+    assert rows_of(stored) == rows_of(expect)

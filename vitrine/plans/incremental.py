@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.money import MONEY_TYPE
 from vitrine.functions.time import month_start
 from vitrine.operators import rfm
+from vitrine.operators.dates import MONTH_PARTITION
 from vitrine.operators.features import CUSTOMER
 from vitrine.session import list_dir, path_exists, remove_own, write_marker
 
@@ -190,7 +191,11 @@ def rfm_month_partitions(spark: SparkSession, merged: DataFrame, store: str, as_
     stale = [m for m in sorted(fps)
              if m in forced or not path_exists(spark, f"{store}/_fingerprints/month={m.isoformat()}/{marks[m]}")]
     if stale:
-        table = rfm.rfm_customer_month(merged, as_of).withColumn("month", F.col("month").cast("date"))
+        source = merged
+        if MONTH_PARTITION in merged.columns:
+            # month-partitioned input: read only the stale months' folders
+            source = merged.where(F.col(MONTH_PARTITION).isin(*[F.lit(m) for m in stale]))
+        table = rfm.rfm_customer_month(source, as_of).withColumn("month", F.col("month").cast("date"))
         lo, hi = min(stale), max(stale)
         table = table.where(F.col("month").between(F.lit(lo), F.lit(hi)) & F.col("month").isin(*[F.lit(m) for m in stale]))
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
