@@ -31,6 +31,9 @@ def build_session(app_name: str = "vitrine", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
+LOCAL_FOLDER_KEY = "vitrine.localWorkFolder"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -39,20 +42,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     In local mode a fresh temporary folder is created and registered when the
     setting is absent, which is what tests and notebooks need.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_FOLDER_KEY, None)
     applied = spark.sparkContext.getCheckpointDir()
     if configured and not applied:
         spark.sparkContext.setCheckpointDir(configured)
     if configured or applied:
         return (configured or applied).rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; vitrine needs a shared folder for "
             "checkpoints and intermediate tables on a cluster")
     local = tempfile.mkdtemp(prefix="vitrine-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
+    spark.conf.set(LOCAL_FOLDER_KEY, local)
     return local
 
 
