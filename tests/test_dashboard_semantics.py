@@ -223,7 +223,7 @@ def test_z_scores_have_zero_mean_and_unit_variance(spark):
 
 
 def test_coerce_numeric(spark):
-    from vitrine.functions.money import coerce_numeric
+    from vitrine.functions.numeric import coerce_numeric
     df = spark.createDataFrame([("1.5",), ("x",), ("NaN",), (None,), ("-2",)], "v string")
     assert [r[0] for r in df.select(coerce_numeric(F.col("v"))).collect()] == [1.5, None, None, None, -2.0]
 

@@ -24,9 +24,3 @@ def exact_mean(col: Column) -> Column:
     """Mean of the non-null values, null when there are none."""
     count = F.count(col)
     return F.when(count > 0, F.sum(col.cast(MONEY_TYPE)).cast("double") / count)
-
-
-def coerce_numeric(col: Column) -> Column:
-    """The value as a double; text that is not a number, and NaN, become null."""
-    as_double = col.try_cast("double")
-    return F.when(~F.isnan(as_double), as_double)
