@@ -109,14 +109,14 @@ def fit_feature_stats(features: DataFrame) -> FeatureStats:
     values = features.select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
     extra = [F.count(F.lit(1)).alias("_rows")]
     for f in FEATURES:
-        extra += [F.avg(f).alias(f"_mean_{f}"), F.var_pop(f).alias(f"_var_{f}")]
+        extra += [F.count(f).alias(f"_count_{f}"), F.avg(f).alias(f"_mean_{f}"), F.var_pop(f).alias(f"_var_{f}")]
     found, row = exact_medians(values, list(FEATURES), tuple(extra))
     n = int(row["_rows"])
     medians, means, stds = {}, {}, {}
-    for i, f in enumerate(FEATURES):
+    for f in FEATURES:
         median = found[f] if found[f] is not None else 0.0
         medians[f] = median
-        n_a = int(row[f"_n{i}"])
+        n_a = int(row[f"_count_{f}"])
         if n == 0:
             means[f], stds[f] = None, None
             continue
