@@ -51,53 +51,64 @@ def report_as_of() -> _dt.datetime:
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest purchase time of the order-payment table (the default range)."""
     return dates.date_bounds(read_table(spark, folder, "orders_merged"))
 
 
 def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-payment rows purchased within the default range, all columns unchanged."""
     return dates.filter_date_range(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
 
 
 def restrict_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Item-review rows whose order was bought within the default range, never multiplied."""
     orders = read_table(spark, folder, "orders_merged")
     return order_ops.restrict_to_orders(read_table(spark, folder, "sales_reviews"),
                                         order_ops.kept_orders(orders, _default_range(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, item rows sold and mean review score for orders bought in the default range."""
     orders = read_table(spark, folder, "orders_merged")
     return reviews.seller_performance(read_table(spark, folder, "sales_reviews"), orders, _default_range(spark, folder))
 
 
 def seller_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller item rows and mean review score per purchase month of the order."""
     return reviews.seller_performance_monthly(read_table(spark, folder, "sales_reviews"),
                                               read_table(spark, folder, "orders_merged"))
 
 
 def category_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category, mean review score and scored rows for orders bought in the default range."""
     orders = read_table(spark, folder, "orders_merged")
     return reviews.category_reviews(read_table(spark, folder, "product_reviews"), orders,
                                     _default_range(spark, folder))
 
 
 def category_reviews_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Category mean review score and scored rows per purchase month of the order."""
     return reviews.category_reviews_monthly(read_table(spark, folder, "product_reviews"),
                                             read_table(spark, folder, "orders_merged"))
 
 
 def processing_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order-payment row, absolute fractional hours from purchase to approval."""
     return payments.processing_hours(read_table(spark, folder, "orders_merged"))
 
 
 def payment_processing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment type, mean approval hours and row count within the default range."""
     return payments.payment_processing(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
 
 
 def payment_processing_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment type and purchase month, mean approval hours and row count."""
     return payments.payment_processing_monthly(read_table(spark, folder, "orders_merged"))
 
 
 def delivery_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location row, signed fractional hours from purchase to delivery."""
     return delivery.delivery_hours(read_table(spark, folder, "geo_orders"))
 
 
@@ -106,54 +117,67 @@ def _cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, mean delivery hours, rows and first known coordinates within the default range."""
     return _cities(spark, folder)
 
 
 def city_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, first known latitude and longitude in file order, each chosen separately."""
     return delivery.city_coordinates(read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
 
 
 def fastest_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The city with the lowest mean delivery hours within the default range."""
     return delivery.fastest_city(_cities(spark, folder))
 
 
 def slowest_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The city with the highest mean delivery hours within the default range."""
     return delivery.slowest_city(_cities(spark, folder))
 
 
 def top_fastest_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cities with the lowest mean delivery hours, ranked."""
     return delivery.top_fastest_cities(_cities(spark, folder))
 
 
 def city_delivery_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and purchase month, mean delivery hours and location rows."""
     return delivery.city_delivery_monthly(read_table(spark, folder, "geo_orders"))
 
 
 def approx_city_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, approximate median and 90th percentile of delivery hours."""
     return delivery.approx_city_delivery_quantiles(read_table(spark, folder, "geo_orders"))
 
 
 def rfm_customer_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and purchase month: recency in days, purchase rows and spend."""
     return rfm.rfm_customer_month(read_table(spark, folder, "merged_data"), report_as_of())
 
 
 def rfm_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month, average recency, frequency and monetary value of its customers."""
     return rfm.rfm_monthly(read_table(spark, folder, "merged_data"), report_as_of())
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month, estimated distinct customers and exact row count."""
     return rfm.approx_distinct_customers_by_month(read_table(spark, folder, "merged_data"))
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: purchase rows, priced rows, mean and total price."""
     return features.customer_spend(read_table(spark, folder, "merged_data"))
 
 
 def customer_review_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, mean review score over their rows."""
     return features.customer_review_score(read_table(spark, folder, "merged_data"))
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, spend measures and mean review score used for segmentation (unimputed)."""
     return features.customer_features(read_table(spark, folder, "merged_data"))
 
 
@@ -163,20 +187,24 @@ def _stored_customer_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer features with each feature's missing values filled by its exact median."""
     return features.impute_median(_stored_customer_features(spark, folder))
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Median-imputed, standardised customer features (one z-vector per customer)."""
     return features.prepare_features(_stored_customer_features(spark, folder))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and exact non-null count of each segmentation feature."""
     return features.approx_feature_medians(features.customer_features(read_table(spark, folder, "merged_data")))
 
 
 # --- composed reports -------------------------------------------------------
 
 def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview page for the default range as one (section, key, metric, value) table."""
     orders = read_table(spark, folder, "orders_merged")
     return overview_plan.overview_report(orders, read_table(spark, folder, "sales_reviews"),
                                          read_table(spark, folder, "product_reviews"),
@@ -184,10 +212,12 @@ def overview_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly average recency, frequency and monetary value of the default range's customers."""
     return reports.rfm_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder), report_as_of())
 
 
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer of the default range with raw features, z-values and k-means segment."""
     return reports.segmentation_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
 
 
@@ -198,24 +228,29 @@ def _z_with_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means centres fitted to all customers' z-vectors, with their sizes."""
     z = features.prepare_features(_stored_customer_features(spark, folder))
     return segments.kmeans_fit_frame(spark, z, segments.fit_kmeans(z))
 
 
 def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, the label of the nearest of the four segment prototypes."""
     return segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES).select(
         "customer_unique_id", "cluster")
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per prototype segment, largest first."""
     return segments.cluster_sizes(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per prototype segment, mean of each raw segmentation feature."""
     return segments.cluster_profiles(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
 def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, purchase rows, mean price and prototype segment, for a scatter view."""
     return segments.cluster_points(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
@@ -249,18 +284,22 @@ def purchase_time_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the five tables' rows to cleaned copies and a quarantine; rows per table and reason."""
     return checks.quarantine_sources(spark, _five_tables(spark, folder), _store(spark, "quarantine_sources", folder))
 
 
 def dedupe_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write copies of the five tables without repeated rows; rows in, out and repeated per table."""
     return checks.dedupe_tables(spark, _five_tables(spark, folder), _store(spark, "deduplicated", folder))
 
 
 def missing_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and missing-token counts of every text column of the five tables."""
     return checks.missing_token_report(_five_tables(spark, folder))
 
 
 def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose approval or delivery time precedes the purchase time."""
     return quality.timeline_anomalies(read_table(spark, folder, "orders_merged"))
 
 
@@ -302,6 +341,7 @@ def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a month-partitioned customer-month RFM store current, recomputing changed months."""
     return incremental.rfm_month_partitions(spark, read_table(spark, folder, "merged_data"),
                                             _store(spark, "rfm_months", folder), report_as_of())
 
@@ -309,32 +349,39 @@ def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-row time columns -------------------------------------------------------
 
 def try_parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-item rows with their purchase text parsed leniently."""
     return timestamps.try_parse_timestamp(read_table(spark, folder, "merged_data"))
 
 
 def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-item rows with their purchase text parsed strictly (malformed text fails)."""
     return timestamps.parse_timestamp(read_table(spark, folder, "merged_data"))
 
 
 def purchase_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-payment rows with the day start and month start of their purchase time."""
     return timestamps.purchase_buckets(read_table(spark, folder, "orders_merged"))
 
 
 def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, latest valid purchase and whole days from it to the run's as-of instant."""
     return rfm.customer_recency(read_table(spark, folder, "merged_data"), report_as_of())
 
 
 # --- delivery promises ------------------------------------------------------------
 
 def late_deliveries_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month, orders delivered after their promised date and their share."""
     return promises.late_deliveries_monthly(read_table(spark, folder, "orders_merged"))
 
 
 def seller_shipping_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, items handed to the carrier after the shipping limit and the mean delay."""
     return promises.seller_shipping_delays(read_table(spark, folder, "sales_reviews"),
                                            read_table(spark, folder, "orders_merged"))
 
 
 def late_deliveries_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer state and purchase month, orders delivered late and their share."""
     return promises.late_deliveries_by_state(read_table(spark, folder, "orders_merged"),
                                              read_table(spark, folder, "merged_data"))
