@@ -19,12 +19,14 @@ from vitrine.session import build_session
 
 
 def available_jobs() -> list[str]:
+    """Names of the jobs that take a session and a folder."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
                   and list(inspect.signature(fn).parameters) == ["spark", "folder"])
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, then write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m vitrine", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("folder")

@@ -43,6 +43,7 @@ def known_category(rows: DataFrame) -> DataFrame:
 
 
 def category_metrics(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per category (and extra keys): mean review score and scored rows."""
     return (
         known_category(rows)
         .groupBy(*keys, "product_category_name")

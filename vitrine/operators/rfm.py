@@ -104,6 +104,7 @@ FROM rows WHERE ts IS NOT NULL AND customer_unique_id IS NOT NULL GROUP BY 1, 2
 
 
 def rfm_monthly_sql(customer_month_sql: str) -> str:
+    """Reference SQL (DuckDB dialect): monthly means over a customer-month SQL."""
     return f"""
 WITH cm AS ({customer_month_sql})
 SELECT month, CAST(sum(recency) AS DOUBLE) / count(recency) AS recency,

@@ -38,10 +38,12 @@ def fit_model(merged: DataFrame, fit_range: DateRange | None, centres=None, k: i
 
 
 def statistics_frame(spark: SparkSession, model: SegmentationModel) -> DataFrame:
+    """The model's fitted statistics as a table, one row per feature."""
     return feats.feature_statistics_frame(spark, model.stats)
 
 
 def save_model(spark: SparkSession, model: SegmentationModel, path: str) -> None:
+    """Write the model (statistics and centres) as one small Parquet table."""
     rows = []
     for i, f in enumerate(feats.FEATURES):
         rows.append((f, float(model.stats.medians[f]), model.stats.means[f], model.stats.stds[f],
@@ -51,6 +53,7 @@ def save_model(spark: SparkSession, model: SegmentationModel, path: str) -> None
 
 
 def load_model(spark: SparkSession, path: str) -> SegmentationModel:
+    """Read a model written by :func:`save_model`."""
     rows = {r["feature"]: r for r in spark.read.parquet(path).collect()}
     missing = [f for f in feats.FEATURES if f not in rows]
     if missing:

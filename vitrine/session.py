@@ -71,6 +71,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its filesystem."""
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -114,6 +115,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or ``None`` when it does not exist."""
     fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None

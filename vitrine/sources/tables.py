@@ -28,6 +28,7 @@ def require_columns(df: DataFrame, table: str, columns: Iterable[str]) -> DataFr
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -37,6 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+    """Read several exports from ``folder``, keyed by table name."""
     return {name: read_table(spark, folder, name) for name in names}
 
 

@@ -51,6 +51,7 @@ def start_payment_processing(orders: DataFrame, out: str, checkpoint: str, trigg
 
 
 def payment_processing_result(spark: SparkSession, out: str) -> DataFrame:
+    """Current per-payment-type result of a payment stream's sink."""
     return latest_per_key(spark, out, ["payment_type"],
                           "payment_type string, processing_time double, total_orders bigint")
 
@@ -76,6 +77,7 @@ def start_city_delivery_daily(geo: DataFrame, out: str, checkpoint: str, late: s
 
 
 def city_delivery_daily_result(spark: SparkSession, out: str) -> DataFrame:
+    """Current per-(day, city) result of a delivery stream's sink."""
     return latest_per_key(spark, out, ["day", delivery.CITY],
                           "day date, geolocation_city string, delivery_time double, total_orders bigint")
 
@@ -104,6 +106,7 @@ def stream_as_of(spark: SparkSession, out: str, as_of: _dt.datetime) -> _dt.date
 
 
 def rfm_monthly_result(spark: SparkSession, out: str, as_of: _dt.datetime) -> DataFrame:
+    """Monthly RFM averages from a customer-month stream's sink and its as-of."""
     months = latest_per_key(spark, out, ["month", "customer_unique_id"],
                             "month timestamp_ntz, customer_unique_id string, latest timestamp_ntz, "
                             "frequency bigint, spend decimal(38,6)")
@@ -121,6 +124,7 @@ def start_dedup_orders(orders: DataFrame, out: str, checkpoint: str, trigger=AVA
 
 
 def dedup_orders_result(spark: SparkSession, out: str) -> DataFrame:
+    """All distinct rows appended by a de-duplicating stream."""
     return appended(spark, out, table_ddl("orders_merged"))
 
 
@@ -138,15 +142,18 @@ def start_seller_performance(sales: DataFrame, orders_merged: DataFrame, date_ra
 
 
 def seller_performance_result(spark: SparkSession, out: str) -> DataFrame:
+    """Current per-seller result of a seller stream's sink."""
     return latest_per_key(spark, out, ["seller_id"], "seller_id string, total_sales bigint, review_score double")
 
 
 def start_category_reviews(products: DataFrame, orders_merged: DataFrame, date_range: DateRange | None,
                            out: str, checkpoint: str, trigger=AVAILABLE_NOW) -> StreamingQuery:
+    """Per-category review means for arriving rows whose order is bought in the range."""
     kept = restrict_to_orders(products, kept_orders(orders_merged, date_range))
     return _start(reviews.category_metrics(kept), "update", out, checkpoint, trigger)
 
 
 def category_reviews_result(spark: SparkSession, out: str) -> DataFrame:
+    """Current per-category result of a category stream's sink."""
     return latest_per_key(spark, out, ["product_category_name"],
                           "product_category_name string, avg_review_score double, total_reviews bigint")

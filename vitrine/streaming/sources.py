@@ -10,6 +10,7 @@ from vitrine.schemas import TABLES
 
 
 def table_ddl(table: str) -> str:
+    """The DDL schema of one of the five exports."""
     return ", ".join(f"{c} {t}" for c, t in TABLES[table].items())
 
 
