@@ -278,9 +278,9 @@ def _five_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def purchase_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Classify purchase text and write the invalid rows to the quarantine folder."""
-    parsed = quality.purchase_time_parse(read_table(spark, folder, "merged_data"))
-    checks.write_purchase_quarantine(parsed, _store(spark, "quarantine_purchase_time", folder))
-    return parsed
+    merged = read_table(spark, folder, "merged_data")
+    checks.write_purchase_quarantine(merged, _store(spark, "quarantine_purchase_time", folder))
+    return quality.purchase_time_parse(merged)
 
 
 def source_quarantine(spark: SparkSession, folder: str) -> DataFrame:
