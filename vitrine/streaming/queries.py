@@ -22,7 +22,7 @@ from vitrine.functions.time import MICROS_PER_HOUR, micros_between, month_start,
 from vitrine.operators import delivery, payments, reviews, rfm
 from vitrine.operators.dates import PURCHASE, DateRange
 from vitrine.operators.orders import kept_orders, restrict_to_orders
-from vitrine.session import read_marker, path_exists, write_marker
+from vitrine.session import materialize, path_exists, read_marker, write_marker
 from vitrine.streaming.sinks import appended, batch_writer, latest_per_key
 from vitrine.streaming.sources import event_time, table_ddl
 
@@ -130,14 +130,21 @@ def dedup_orders_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --- sellers and categories restricted to a range's orders -------------------------------
 
+def _kept_order_ids(orders_merged: DataFrame, date_range: DateRange | None) -> DataFrame:
+    """Distinct order ids bought in the range, written once to the checkpoint folder."""
+    return materialize(kept_orders(orders_merged, date_range).distinct())
+
+
 def start_seller_performance(sales: DataFrame, orders_merged: DataFrame, date_range: DateRange | None,
                              out: str, checkpoint: str, trigger=AVAILABLE_NOW) -> StreamingQuery:
     """Seller rows and mean score for arriving item rows whose order is bought in the range.
 
     The orders table is static; the stream-static semi join keeps each
-    arriving row at most once.
+    arriving row at most once.  The range's order ids are computed once and
+    checkpointed, so a micro-batch joins against them instead of scanning
+    the order table again.
     """
-    kept = restrict_to_orders(sales, kept_orders(orders_merged, date_range))
+    kept = restrict_to_orders(sales, _kept_order_ids(orders_merged, date_range))
     return _start(reviews.seller_metrics(kept), "update", out, checkpoint, trigger)
 
 
@@ -149,7 +156,7 @@ def seller_performance_result(spark: SparkSession, out: str) -> DataFrame:
 def start_category_reviews(products: DataFrame, orders_merged: DataFrame, date_range: DateRange | None,
                            out: str, checkpoint: str, trigger=AVAILABLE_NOW) -> StreamingQuery:
     """Per-category review means for arriving rows whose order is bought in the range."""
-    kept = restrict_to_orders(products, kept_orders(orders_merged, date_range))
+    kept = restrict_to_orders(products, _kept_order_ids(orders_merged, date_range))
     return _start(reviews.category_metrics(kept), "update", out, checkpoint, trigger)
 
 
