@@ -385,3 +385,13 @@ def late_deliveries_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer state and purchase month, orders delivered late and their share."""
     return promises.late_deliveries_by_state(read_table(spark, folder, "orders_merged"),
                                              read_table(spark, folder, "merged_data"))
+
+
+def review_answer_hours_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review month, reviews, answered reviews and mean hours from creation to answer."""
+    return reviews.review_answer_hours_monthly(read_table(spark, folder, "sales_reviews"))
+
+
+def installment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment type and installment count, payment rows and mean payment value in the default range."""
+    return payments.installment_profile(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))

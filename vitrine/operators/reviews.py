@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.missing import is_missing_text, sql_token_list
+from vitrine.functions.time import micros_between, month_start, sum_hours_mean
 from vitrine.operators.dates import DateRange
 from vitrine.operators.orders import kept_orders, restrict_to_orders, with_order_month
 
@@ -120,3 +121,31 @@ FROM product_reviews p JOIN months m ON p.order_id = m.order_id
 WHERE p.product_category_name IS NOT NULL AND p.product_category_name NOT IN ({tokens})
 GROUP BY m.month, p.product_category_name
 """.replace("{tokens}", sql_token_list())
+
+
+def review_answer_hours_monthly(sales_reviews: DataFrame) -> DataFrame:
+    """Per review month: reviews, answered reviews and mean hours from review creation to answer.
+
+    Item rows repeat a review once per item, so reviews are first reduced to
+    one row per ``review_id`` (shuffled by review id, which is not skewed).
+    """
+    per_review = (sales_reviews.where(F.col("review_id").isNotNull())
+                  .groupBy("review_id")
+                  .agg(F.min("review_creation_date").alias("created"), F.min("review_answer_timestamp").alias("answered"))
+                  .where(F.col("created").isNotNull()))
+    micros = micros_between(F.col("created"), F.col("answered"))
+    return per_review.groupBy(month_start(F.col("created")).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("answered").alias("answered_reviews"),
+        sum_hours_mean(micros).alias("mean_answer_hours"))
+
+
+REVIEW_ANSWER_HOURS_MONTHLY_SQL = """
+WITH per_review AS (
+  SELECT review_id, min(review_creation_date) AS created, min(review_answer_timestamp) AS answered
+  FROM sales_reviews WHERE review_id IS NOT NULL GROUP BY review_id)
+SELECT CAST(date_trunc('month', created) AS TIMESTAMP) AS month, count(*) AS reviews,
+       count(answered) AS answered_reviews,
+       CAST(sum(epoch_us(answered) - epoch_us(created)) AS DOUBLE) / count(answered) / 3600000000.0
+         AS mean_answer_hours
+FROM per_review WHERE created IS NOT NULL GROUP BY 1
+"""
