@@ -105,3 +105,41 @@ def test_fewer_distinct_vectors_than_clusters_fail(spark):
     z = _z_rows(spark, [(0.0, 0.0, 0.0, 0.0)] * 3 + [(1.0, 1.0, 1.0, 1.0)] * 3)
     with pytest.raises(segments.TooFewCustomersError):
         segments.fit_kmeans(z)
+
+
+def _check_partition(rows, k=4):
+    """Every cluster non-empty, each row nearest its own cluster mean (ties to the smaller label),
+    labels ascending by mean z-vector; returns the means."""
+    import numpy as np
+    z = np.array([[r[c] for c in features.Z_FEATURES] for r in rows])
+    labels = np.array([r["cluster"] for r in rows])
+    assert sorted(set(labels.tolist())) == list(range(k))
+    means = np.array([z[labels == c].mean(axis=0) for c in range(k)])
+    assert [tuple(m) for m in means] == sorted(tuple(m) for m in means)
+    d = ((z[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    own = d[np.arange(len(z)), labels]
+    assert (own <= d.min(axis=1) + 1e-9).all()
+    return means
+
+
+def test_segmentation_report_partition_properties(spark):
+    from tests.conftest import data_dir
+    from vitrine import jobs
+    rows = jobs.segmentation_report(spark, data_dir("sf0.01")).collect()
+    assert len({r["customer_unique_id"] for r in rows}) == len(rows)
+    _check_partition(rows)
+
+
+def test_kmeans_fit_centres_are_member_means(spark):
+    import numpy as np
+    from tests.conftest import data_dir
+    from vitrine import jobs
+    folder = data_dir("sf0.01")
+    fit = sorted(jobs.kmeans_fit(spark, folder).collect(), key=lambda r: r["cluster"])
+    z = features.prepare_features(features.customer_features(
+        jobs.read_table(spark, folder, "merged_data"))).collect()
+    centres = [tuple(r[c] for c in features.Z_FEATURES) for r in fit]
+    labelled = segments.assign_clusters(spark.createDataFrame(z), centres).collect()
+    means = _check_partition(labelled)
+    assert np.allclose(means, np.array(centres), atol=1e-9)
+    assert sum(r["size"] for r in fit) == len(z)
