@@ -60,8 +60,9 @@ def test_distinct_customers_within_five_percent(spark, scale):
         assert abs(got[month][0] - customers) <= 0.05 * customers
 
 
-def test_feature_medians_within_rank_error(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feature_medians_within_rank_error(spark, scale):
+    folder = data_dir(scale)
     feats = jobs.customer_features(spark, folder).collect()
     got = {r["feature"]: r for r in jobs.approx_feature_medians(spark, folder).collect()}
     for f in ("transaction_count", "avg_order_value", "total_spending", "avg_review_score"):

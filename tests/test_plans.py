@@ -20,6 +20,8 @@ def _plan(df) -> str:
     "rfm_customer_month", "rfm_monthly", "customer_features", "overview_report", "rfm_report",
     "seller_performance_monthly", "city_delivery_monthly", "approx_city_delivery_quantiles",
     "timeline_anomalies", "purchase_time_parse", "late_deliveries_monthly", "seller_shipping_delays",
+    "late_deliveries_by_state", "review_answer_hours_monthly", "installment_profile", "customer_recency",
+    "missing_token_report", "city_coordinates",
 ])
 def test_no_python_evaluation(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
