@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from vitrine.operators import features
 from vitrine.operators.dates import resolve_range
-from vitrine.plans import incremental, publish
+from vitrine.plans import backfill, incremental, publish
 from vitrine.plans.overview import overview_report
 from vitrine.sources.tables import read_tables
 
@@ -63,7 +63,7 @@ def test_publish_resumes_and_replaces(spark, tables, tmp_path, monkeypatch):
 def test_backfill_months_match_overview_and_reruns_touch_one_month(spark, tables, tmp_path):
     out = str(tmp_path / "backfill")
     rng = resolve_range(tables["orders_merged"])
-    full = publish.overview_backfill(spark, tables, out, rng.start, rng.end)
+    full = backfill.overview_backfill(spark, tables, out, rng.start, rng.end)
     month = dt.date(rng.start.year, rng.start.month, 1) if rng.start.month < 12 else rng.start
     from vitrine.operators.dates import month_ranges
     one = month_ranges(month, month)[0]
@@ -72,9 +72,9 @@ def test_backfill_months_match_overview_and_reruns_touch_one_month(spark, tables
     got = full.where(F.col("month") == F.lit(f"{month} 00:00:00").cast("timestamp_ntz")).drop("month")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
     before = _snapshot(out + "/data")
-    again = publish.overview_backfill(spark, tables, out, rng.start, rng.end)
+    again = backfill.overview_backfill(spark, tables, out, rng.start, rng.end)
     assert _snapshot(out + "/data") == before and again.count() == full.count()
-    publish.overview_backfill(spark, tables, out, rng.start, rng.end, rerun=[month])
+    backfill.overview_backfill(spark, tables, out, rng.start, rng.end, rerun=[month])
     after = _snapshot(out + "/data")
     changed = {p for p in set(before) | set(after) if before.get(p) != after.get(p)}
     assert changed and all(f"month={month.isoformat()}" in p for p in changed)

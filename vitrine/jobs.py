@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.operators import (dates, delivery, features, payments, promises, quality, reviews, rfm, segments,
                                timestamps)
 from vitrine.operators import orders as order_ops
-from vitrine.plans import checks, incremental, reports, scoring
+from vitrine.plans import backfill, checks, incremental, reports, scoring
 from vitrine.plans import overview as overview_plan
 from vitrine.plans import publish as publish_plan
 from vitrine.schemas import TABLES
@@ -330,8 +330,8 @@ def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
     bounds = _default_range(spark, folder)
     if bounds is None:
         return spark.createDataFrame([], "month timestamp_ntz, section string, key string, metric string, value double")
-    return publish_plan.overview_backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start,
-                                          bounds.end)
+    return backfill.overview_backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start,
+                                      bounds.end)
 
 
 def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
