@@ -17,9 +17,9 @@ from vitrine.session import build_session
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     checkpoints = tempfile.mkdtemp(prefix="vitrine-test-")
-    session = build_session("vitrine-tests", master="local[4]", conf={
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
+    session = build_session("vitrine-tests", master="local[*]", conf={
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.checkpoint.dir": checkpoints,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
