@@ -239,3 +239,11 @@ def test_start_after_end_gives_empty_tables(spark, orders):
     assert rfm_report(merged, backwards).count() == 0
     with pytest.raises(TooFewCustomersError):
         segmentation_report(merged, backwards)
+
+
+def test_rfm_report_names_every_missing_column(spark):
+    from vitrine.plans.reports import rfm_report
+    merged = frame(spark, MERGED, MERGED_DDL).drop("customer_unique_id", "price")
+    with pytest.raises(MissingColumnsError) as err:
+        rfm_report(merged, RANGE)
+    assert "customer_unique_id" in str(err.value) and "price" in str(err.value)
