@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrow import WordReader, mix, slices
-from vitrine.llm.components import components
+from vitrine.llm.components import components, forest
 from vitrine.llm.storage import store
 
 #: Signature: BANDS bands of ROWS minimums each.
 BANDS, ROWS = 24, 4
 #: Signature positions compared before each decision to go on.
 BATCH = 16
+#: Documents of one bucket that a task compares with as many others.
+CHUNK = 512
 
 _FACTOR = np.random.default_rng(7).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -143,6 +145,56 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, words:
                  .mapInArrow(run, "a bigint, b bigint"))
 
 
+def _alike(sets: list[np.ndarray], similarity_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets that reach the similarity, from a product of membership tables."""
+    sizes = np.array(list(map(len, sets)))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1  # the others are in no intersection
+    column = np.cumsum(shared) - 1
+    owner, column = owner[shared[element]], column[element[shared[element]]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for start in range(0, int(shared.sum()), 4096):
+        low, high = np.searchsorted(column, (start, start + 4096))
+        table = np.zeros((len(sets), 4096), np.float32)
+        table[owner[low:high], column[low:high] - start] = 1
+        common += table @ table.T
+    common = common.astype(np.int64)
+    return np.nonzero(np.triu(100 * common >= similarity_percent * (sizes[:, None] + sizes - common), 1))
+
+
+def linked_within_buckets(members: DataFrame, docs: DataFrame, similarity_percent: int, words: int) -> DataFrame:
+    """Links between members of each bucket, compared exactly, every one with every other.
+
+    ``members`` has ``bucket`` and ``doc_id``.  A bucket is dealt out in parts of
+    about CHUNK documents, and a task compares two parts.  It returns only as
+    many links as connect what is connected, not all pairs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = WordReader()
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(batch["text"], words, reader)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = np.array(table["doc_id"])
+        a, b = _alike([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], similarity_percent)
+        root = forest(a, b, len(ids))
+        moved = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+
+    members = store(members)
+    sets = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, shingles binary"))
+    parts = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    dealt = members.join(parts, "bucket").select("bucket", "doc_id", own.alias("own"), F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    return store(dealt.join(sets, "doc_id").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                 .applyInArrow(compare, "a bigint, b bigint").distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of their word shingles.
 
@@ -150,8 +202,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest doc_id reachable over links, itself included) and ``kept``
     (it is its group's smallest).  Documents with equal sets are one node.  Each
-    bucket's members are first compared with two of its members; only those
-    still in different groups are then compared with each other.  ``miss`` is
+    bucket's members are first compared with its first one; only buckets that
+    this leaves in several groups are then compared in full.  ``miss`` is
     the probability at which a candidate pair is given up unseen; all others
     are confirmed on their full sets.
 
@@ -166,24 +218,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     # the class's own row: rows that repeat its doc_id give the same node
     nodes = store(linkable.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
                   .dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"))
-    members = nodes.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("b"))
-    centres = members.groupBy("bucket").agg(F.min("b").alias("low"), F.min_by("b", F.xxhash64("b")).alias("other"),
-                                            F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = store(members.join(centres, "bucket").select("bucket", "b", "low", "other"))
-    near = buckets.select(F.explode(F.array_distinct(F.array("low", "other"))).alias("a"), "b").where("a <> b")
-    near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    similarity = similarity_percent / 100
-    found = confirmed(plausible(near, nodes, similarity, miss), docs, similarity_percent, words)
+    members = nodes.select(F.explode("bands").alias("bucket"), "doc_id")
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = store(members.join(first, "bucket").select("bucket", "doc_id", "first"))
+    near = buckets.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    found = confirmed(plausible(near, nodes, similarity_percent / 100, miss), docs, similarity_percent, words)
 
     groups = components(found)
-    placed = buckets.join(groups.withColumnRenamed("node", "b"), "b", "left").select(
-        "bucket", "b", F.coalesce("component", "b").alias("group"), "low", "other")
-    split = placed.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-    apart = store(placed.join(split, "bucket", "left_semi"))
-    left = apart.select("bucket", F.col("b").alias("a"), F.col("group").alias("a_group"), "low", "other")
-    rest = left.join(apart.select("bucket", "b", "group"), "bucket").where(
-        "a < b and a_group <> group and a not in (low, other) and b not in (low, other)").select("a", "b").distinct()
-    more = confirmed(plausible(rest, nodes, similarity, miss), docs, similarity_percent, words)
+    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    more = linked_within_buckets(placed.join(split, "bucket", "left_semi").select("bucket", "doc_id"), docs, similarity_percent, words)
     groups = components(found.unionByName(more))
 
     answer = classes.join(groups, classes["node"] == groups["node"], "left").select(

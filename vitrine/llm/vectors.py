@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.components import components
+from vitrine.llm.components import components, forest
 from vitrine.llm.storage import store
 
 #: Subspaces that the rotated vectors are split into.
@@ -70,20 +70,6 @@ def cells(vectors: DataFrame, similarity: float) -> DataFrame:
                                    "block bigint, cell bigint, probes boolean, vector binary")
 
 
-def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The smallest node connected to each of n nodes by the links a-b."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        after = root.copy()
-        np.minimum.at(after, a, least)
-        np.minimum.at(after, b, least)
-        after = after[after]
-        if (after == root).all():
-            return root
-        root = after
-
-
 def _links(homes: np.ndarray, probes: np.ndarray, before: np.ndarray, block: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows at the similarity that ``block`` is the first subspace to find; ``before`` tells allowed pairs."""
     n = homes.shape[1]
@@ -111,7 +97,7 @@ def compare(similarity: float):
         a, b = (np.concatenate(x) for x in zip(*found))
         names, place = np.unique(ids, return_inverse=True)
         count = np.bincount(place[a], minlength=len(names)) + np.bincount(place[b], minlength=len(names))
-        root = _forest(place[a], place[b], len(names))
+        root = forest(place[a], place[b], len(names))
         some = count > 0
         return pa.table({"vec_id": names[some], "n_links": count[some], "root": names[root[some]]})
 
