@@ -80,21 +80,39 @@ def test_backfill_months_match_overview_and_reruns_touch_one_month(spark, tables
     assert changed and all(f"month={month.isoformat()}" in p for p in changed)
 
 
-def test_upsert_daily_batches_idempotent_and_restartable(spark, tables, tmp_path):
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_upsert_takes_new_days_and_late_rows_and_rereads_nothing_else(spark, tables, tmp_path):
     store = str(tmp_path / "features")
     merged = tables["merged_data"]
     rows = incremental.batch_day(merged)
-    days = sorted(r["_batch"] for r in rows.select("_batch").distinct().collect() if r["_batch"] is not None)
-    first_part = rows.where(F.col("_batch") <= F.lit(days[len(days) // 2])).drop("_batch", "_purchase_ts")
-    incremental.customer_features_upsert(spark, first_part, store, batches_per_commit=7)
-    # a stopped commit leaves an incomplete snapshot folder behind
-    os.makedirs(os.path.join(store, "v=999999__through=2099-01-01"))
-    done = incremental.applied_through(spark, store)
-    incremental.customer_features_upsert(spark, first_part, store, batches_per_commit=7)
-    assert incremental.applied_through(spark, store) == done  # reapplying changes nothing
-    final = incremental.customer_features_upsert(spark, merged, store, batches_per_commit=7)
-    expect = features.customer_features(merged)
-    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, expect.collect()), key=str)
+    middle = rows.select(F.percentile_approx(F.unix_date("_batch"), 0.5)).first()[0]
+    # the first half without some late orders, and all rows without a purchase time
+    late = F.pmod(F.xxhash64("order_id"), F.lit(7)) == 0
+    part = rows.where("_batch is null or unix_date(_batch) <= %d" % middle).where(~late).drop("_batch", "_purchase_ts")
+    assert _rows(incremental.customer_features_upsert(spark, part, store)) == _rows(features.customer_features(part))
+    before = _snapshot(store + "/batches")
+    incremental.customer_features_upsert(spark, part, store)
+    assert _snapshot(store + "/batches") == before
+    assert _rows(incremental.customer_features_upsert(spark, merged, store)) == _rows(features.customer_features(merged))
+
+
+def test_rfm_partitions_follow_the_as_of_back_and_forth(spark, tables, tmp_path):
+    merged, store = tables["merged_data"], str(tmp_path / "rfm_back")
+    from vitrine.operators.rfm import rfm_customer_month
+    for as_of in (AS_OF, AS_OF + dt.timedelta(days=366), AS_OF):
+        assert _rows(incremental.rfm_month_partitions(spark, merged, store, as_of)) == _rows(rfm_customer_month(merged, as_of))
+
+
+def test_backfill_recomputes_a_month_that_grew(spark, tables, tmp_path):
+    out = str(tmp_path / "grown")
+    rng = resolve_range(tables["orders_merged"])
+    fewer = tables | {"orders_merged": tables["orders_merged"].where("order_purchase_timestamp < timestamp_ntz '2022-03-11 00:00:00'")}
+    backfill.overview_backfill(spark, fewer, out, rng.start, rng.end)
+    grown = backfill.overview_backfill(spark, tables, out, rng.start, rng.end)
+    assert _rows(grown) == _rows(backfill.overview_backfill(spark, tables, str(tmp_path / "fresh"), rng.start, rng.end))
 
 
 def test_rfm_partitions_recompute_only_changed_months(spark, tables, tmp_path):

@@ -143,3 +143,28 @@ def test_kmeans_fit_centres_are_member_means(spark):
     means = _check_partition(labelled)
     assert np.allclose(means, np.array(centres), atol=1e-9)
     assert sum(r["size"] for r in fit) == len(z)
+
+
+def test_constant_feature_with_a_missing_value_scores_zero(spark):
+    from vitrine.operators.features import prepare_features
+    rows = [(f"c{k}", 1, 1, 19.99 if k else None, float(k), 4.0) for k in range(12)]
+    frame = spark.createDataFrame(rows, "customer_unique_id string, transaction_count bigint, unique_product_count bigint, "
+                                        "avg_order_value double, total_spending double, avg_review_score double")
+    assert {r["z_avg_order_value"] for r in prepare_features(frame).collect()} == {0.0}
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    import pytest
+    from vitrine.operators.features import Z_FEATURES
+    from vitrine.operators.segments import UnfinishedFitError, fit_kmeans
+    rows = [(f"c{k}", *[float((k * p) % 101) for p in (3, 7, 11, 13, 17)][:len(Z_FEATURES)]) for k in range(400)]
+    frame = spark.createDataFrame(rows, "customer_unique_id string, " + ", ".join(f"{z} double" for z in Z_FEATURES))
+    with pytest.raises(UnfinishedFitError):
+        fit_kmeans(frame, max_iter=1)
+
+
+def test_nan_prices_count_as_missing(spark):
+    from pyspark.sql import functions as F
+    from vitrine.functions.money import exact_mean, exact_sum
+    frame = spark.createDataFrame([(float("nan"),), (10.0,), (None,)], "price double")
+    assert tuple(frame.agg(exact_mean(F.col("price")), exact_sum(F.col("price"))).first()) == (10.0, 10.0)

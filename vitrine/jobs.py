@@ -305,7 +305,7 @@ def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- persisted results ---------------------------------------------------------
 
-STORE_LAYOUT = "layout-1"
+STORE_LAYOUT = "layout-2"
 
 
 def _store(spark: SparkSession, kind: str, folder: str) -> str:
@@ -335,9 +335,9 @@ def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the daily batches of the customer-item table to the feature store, 91 days per snapshot."""
+    """Apply the new and changed daily batches of the customer-item table to the feature store."""
     return incremental.customer_features_upsert(spark, read_table(spark, folder, "merged_data"),
-                                                _store(spark, "customer_features", folder), batches_per_commit=91)
+                                                _store(spark, "customer_features", folder))
 
 
 def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:

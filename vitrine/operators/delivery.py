@@ -40,7 +40,7 @@ def delivery_hours(geo_orders: DataFrame) -> DataFrame:
 
 def _first_known(column: str) -> F.Column:
     """Value of ``column`` on the lowest-``row_seq`` row where it is not null."""
-    return F.min(F.when(F.col(column).isNotNull(), F.struct(F.col("row_seq"), F.col(column).alias("v"))))["v"]
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("row_seq")))
 
 
 def delivery_metrics(geo: DataFrame, *keys: str, coordinates: bool = True) -> DataFrame:

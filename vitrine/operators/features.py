@@ -109,7 +109,8 @@ def fit_feature_stats(features: DataFrame) -> FeatureStats:
     values = features.select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
     extra = [F.count(F.lit(1)).alias("_rows")]
     for f in FEATURES:
-        extra += [F.count(f).alias(f"_count_{f}"), F.avg(f).alias(f"_mean_{f}"), F.var_pop(f).alias(f"_var_{f}")]
+        extra += [F.count(f).alias(f"_count_{f}"), F.avg(f).alias(f"_mean_{f}"), F.var_pop(f).alias(f"_var_{f}"),
+                  F.min(f).alias(f"_min_{f}"), F.max(f).alias(f"_max_{f}")]
     found, row = exact_medians(values, list(FEATURES), tuple(extra))
     n = int(row["_rows"])
     medians, means, stds = {}, {}, {}
@@ -120,11 +121,14 @@ def fit_feature_stats(features: DataFrame) -> FeatureStats:
         if n == 0:
             means[f], stds[f] = None, None
             continue
-        mean_a = row[f"_mean_{f}"] if n_a else 0.0
-        m2_a = (row[f"_var_{f}"] or 0.0) * n_a
+        if not n_a or row[f"_min_{f}"] == row[f"_max_{f}"] == median:
+            means[f], stds[f] = median, 0.0  # constant; moments would carry rounding noise
+            continue
+        mean_a = row[f"_mean_{f}"]
+        m2_a = row[f"_var_{f}"] * n_a
         n_b = n - n_a
         delta = median - mean_a
-        means[f] = mean_a + delta * n_b / n if n_a else median
+        means[f] = mean_a + delta * n_b / n
         m2 = m2_a + delta * delta * n_a * n_b / n
         stds[f] = (max(m2, 0.0) / n) ** 0.5
     return FeatureStats(medians, means, stds, n)

@@ -1,12 +1,8 @@
 """Incrementally maintained tables: customer features from daily batches and RFM by month.
 
-Customer features are kept as additive per-customer state (row and priced
-counts, exact price and score sums), so applying a batch is a merge of small
-partial aggregates into the state, and the features are derived from it.
-Every applied state is a new snapshot folder named after the last batch it
-contains; Spark's ``_SUCCESS`` file marks it complete, so a stopped run
-leaves at most an incomplete folder that is ignored and rewritten, and a
-batch that is already contained in the newest snapshot is skipped.
+Customer features are kept as additive sums per day and customer (row and
+priced counts, exact price and score sums), one partition per daily batch, and
+the features are derived by adding them up.
 
 The customer-month RFM table is stored partitioned by month.  A cheap pass
 fingerprints each month's input rows; only months whose fingerprint (or the
@@ -17,21 +13,23 @@ exactly those partitions.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import MONEY_TYPE
+from vitrine.functions.numeric import coerce_numeric
 from vitrine.functions.time import month_start
 from vitrine.operators import rfm
 from vitrine.operators.dates import MONTH_PARTITION
 from vitrine.operators.features import CUSTOMER
-from vitrine.session import list_dir, path_exists, remove_own, write_marker
+from vitrine.plans import manifest
+from vitrine.session import path_exists
 
 STATE_SUM = "decimal(38,6)"
 NULL_BATCH = "none"
+STATE_SCHEMA = (f"{CUSTOMER} string, rows bigint, priced bigint, price_sum {STATE_SUM}, scored bigint, score_sum {STATE_SUM}, "
+                "has_review boolean, _batch string")
 
 
 # --- customer features from daily batches ---------------------------------------
@@ -44,10 +42,11 @@ def batch_day(merged: DataFrame) -> DataFrame:
 def _partials(rows: DataFrame, *keys: str) -> DataFrame:
     """Additive per-customer (and per ``keys``) state of a set of rows."""
     has_review = "review_score" in rows.columns
+    price = coerce_numeric(F.col("price"))
     score = F.col("review_score") if has_review else F.lit(None).cast("double")
     return rows.where(F.col(CUSTOMER).isNotNull()).groupBy(*keys, CUSTOMER).agg(
-        F.count("order_id").alias("rows"), F.count("price").alias("priced"),
-        F.sum(F.col("price").cast(MONEY_TYPE)).cast(STATE_SUM).alias("price_sum"),
+        F.count("order_id").alias("rows"), F.count(price).alias("priced"),
+        F.sum(price.cast(MONEY_TYPE)).cast(STATE_SUM).alias("price_sum"),
         F.count(score).alias("scored"), F.sum(score.cast(MONEY_TYPE)).cast(STATE_SUM).alias("score_sum"),
         F.lit(has_review).alias("has_review"))
 
@@ -60,25 +59,6 @@ def _combine(partials: DataFrame) -> DataFrame:
         F.sum("score_sum").cast(STATE_SUM).alias("score_sum"), F.bool_or("has_review").alias("has_review"))
 
 
-def merge_state(state: DataFrame | None, partials: DataFrame) -> DataFrame:
-    """Customers updated in place (sums added) and new customers inserted."""
-    if state is None:
-        return partials
-    a, b = state.alias("a"), partials.alias("b")
-
-    def add(c):
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-
-    def add_sum(c):
-        left, right = F.col(f"a.{c}"), F.col(f"b.{c}")
-        return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right).cast(STATE_SUM).alias(c)
-
-    return a.join(b, CUSTOMER, "full_outer").select(
-        CUSTOMER, add("rows"), add("priced"), add_sum("price_sum"), add("scored"), add_sum("score_sum"),
-        (F.coalesce(F.col("a.has_review"), F.lit(False)) | F.coalesce(F.col("b.has_review"), F.lit(False)))
-        .alias("has_review"))
-
-
 def features_from_state(state: DataFrame) -> DataFrame:
     """Customer features (as :func:`vitrine.operators.features.customer_features`) from the state."""
     return state.select(
@@ -89,88 +69,32 @@ def features_from_state(state: DataFrame) -> DataFrame:
         .when(F.col("scored") > 0, F.col("score_sum").cast("double") / F.col("scored")).alias("avg_review_score"))
 
 
-def _snapshots(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
-    """Complete snapshots as (version, last batch, folder name), oldest first."""
-    out = []
-    for name in list_dir(spark, store):
-        if name.startswith("v=") and path_exists(spark, f"{store}/{name}/_SUCCESS"):
-            version, through = name[2:].split("__through=")
-            out.append((int(version), through, name))
-    return sorted(out)
-
-
-def applied_through(spark: SparkSession, store: str) -> str | None:
-    """The last batch contained in the newest snapshot ('YYYY-MM-DD', 'none' or ``None``)."""
-    snaps = _snapshots(spark, store)
-    return snaps[-1][1] if snaps else None
-
-
-def apply_batches(spark: SparkSession, daily: DataFrame, store: str, batches: list, through: str) -> None:
-    """Merge the per-day partial states of ``batches`` (dates, ``None`` = rows without a time) as one snapshot."""
-    snaps = _snapshots(spark, store)
-    state = spark.read.parquet(f"{store}/{snaps[-1][2]}") if snaps else None
-    dates = [b for b in batches if b is not None]
-    cond = F.col("_batch").isin(*[F.lit(d) for d in dates]) if dates else F.lit(False)
-    if None in batches:
-        cond = cond | F.col("_batch").isNull()
-    version = (snaps[-1][0] + 1) if snaps else 1
-    merged = merge_state(state, _combine(daily.where(cond)))
-    merged.write.mode("overwrite").parquet(f"{store}/v={version:06d}__through={through}")
-
-
-def pending_batches(spark: SparkSession, rows: DataFrame, store: str) -> list:
-    """Batches not yet in the store, in application order (dates ascending, the no-time batch last)."""
-    done = applied_through(spark, store)
-    if done == NULL_BATCH:
-        return []
-    days = [r["_batch"] for r in rows.select("_batch").distinct().collect()]
-    dated = sorted(d for d in days if d is not None and (done is None or d.isoformat() > done))
-    return dated + ([None] if any(d is None for d in days) else [])
-
-
-def customer_features_upsert(spark: SparkSession, merged: DataFrame, store: str,
-                             batches_per_commit: int = 1) -> DataFrame:
-    """Apply every pending daily batch of ``merged`` to the store, in date order.
-
-    The input is aggregated once per (day, customer) into a staging table
-    range-partitioned and sorted by day and customer: each snapshot's day
-    filter then skips the row groups of other days by their statistics, and a
-    day holding a large share of the rows still spans several tasks.
-    ``batches_per_commit`` consecutive batches are merged per snapshot (1 =
-    one snapshot per day).  Returns the features of the newest snapshot.
+def customer_features_upsert(spark: SparkSession, merged: DataFrame, store: str) -> DataFrame:
+    """Apply every new or changed daily batch of ``merged`` to the store and return the features of all batches.
+
+    A batch is the rows of one purchase date, or those without a purchase time.
+    Only batches whose rows differ from those stored are aggregated, and each
+    replaces its own partition, so late rows count, repeated runs change
+    nothing, and a stopped run is finished by the next one.  Batches that
+    ``merged`` no longer holds stay.
     """
-    rows = batch_day(merged)
-    pending = pending_batches(spark, rows, store)
-    if pending:
-        staging = f"{store}/_partials/{uuid.uuid4().hex}"
-        (_partials(rows, "_batch").repartitionByRange("_batch", CUSTOMER).sortWithinPartitions("_batch", CUSTOMER)
-         .write.parquet(staging))
-        try:
-            daily = spark.read.parquet(staging)
-            for i in range(0, len(pending), batches_per_commit):
-                group = pending[i:i + batches_per_commit]
-                last = group[-1]
-                apply_batches(spark, daily, store, group, NULL_BATCH if last is None else last.isoformat())
-        finally:
-            remove_own(spark, staging)
-    snaps = _snapshots(spark, store)
-    if not snaps:
-        return features_from_state(_partials(rows.where(F.lit(False))))
-    return features_from_state(spark.read.parquet(f"{store}/{snaps[-1][2]}"))
+    used = [c for c in (CUSTOMER, "order_id", "price", "review_score") if c in merged.columns]
+    rows = batch_day(merged).withColumn("_batch", F.coalesce(F.col("_batch").cast("string"), F.lit(NULL_BATCH)))
 
+    def write(batches: list[str]) -> None:
+        (_partials(rows.where(F.col("_batch").isin(batches)), "_batch").hint("rebalance", "_batch")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(f"{store}/batches"))
 
-# --- customer-month RFM by month partition --------------------------------------
+    current = manifest.fingerprints(rows.where(F.col(CUSTOMER).isNotNull()), F.col("_batch"), used)
+    manifest.update(spark, f"{store}/_manifest", current, write)
+    if not path_exists(spark, f"{store}/batches"):
+        return features_from_state(_combine(_partials(rows.where(F.lit(False)), "_batch")))
+    return features_from_state(_combine(spark.read.schema(STATE_SCHEMA).parquet(f"{store}/batches")))
 
-RFM_STORE_SCHEMA = "customer_unique_id string, recency bigint, frequency bigint, monetary double, month date"
 
+# --- customer-month RFM by month partition --------------------------------------
 
-def month_fingerprints(merged: DataFrame) -> dict[_dt.date, str]:
-    """Per purchase month, a fingerprint of its input rows (row count and an order-free hash sum)."""
-    rows = rfm.with_purchase_time(merged).where(F.col("_purchase_ts").isNotNull())
-    row_hash = F.xxhash64(*[F.col(c) for c in merged.columns])
-    fps = rows.groupBy(month_start(F.col("_purchase_ts")).cast("date").alias("m")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("h")).collect()
-    return {r["m"]: f"{r['n']}-{r['h']}" for r in fps}
+RFM_STORE_SCHEMA = "customer_unique_id string, recency bigint, frequency bigint, monetary double, month date"
 
 
 def rfm_month_partitions(spark: SparkSession, merged: DataFrame, store: str, as_of,
@@ -182,34 +106,26 @@ def rfm_month_partitions(spark: SparkSession, merged: DataFrame, store: str, as_
     partitions are untouched.  Returns the stored table restricted to the
     months that still have input.
     """
-    fps = month_fingerprints(merged)
-    marks = {}
-    for m, fp in fps.items():
-        tag = hashlib.sha1(f"{fp}|{as_of}".encode()).hexdigest()[:16]
-        marks[m] = tag
-    forced = {_dt.date(m.year, m.month, 1) for m in rerun}
-    stale = [m for m in sorted(fps)
-             if m in forced or not path_exists(spark, f"{store}/_fingerprints/month={m.isoformat()}/{marks[m]}")]
-    if stale:
-        source = merged
-        if MONTH_PARTITION in merged.columns:
-            # month-partitioned input: read only the stale months' folders
-            source = merged.where(F.col(MONTH_PARTITION).isin(*[F.lit(m) for m in stale]))
+    rows = rfm.with_purchase_time(merged).where(F.col("_purchase_ts").isNotNull())
+    used = [CUSTOMER, "order_id", "_purchase_ts", "price"]
+    months = manifest.fingerprints(rows, month_start(F.col("_purchase_ts")).cast("date"), used)
+    current = {m.isoformat(): f"{mark}|{as_of}" for m, mark in months.items()}
+
+    def write(names: list[str]) -> None:
+        stale = [F.lit(_dt.date.fromisoformat(m)) for m in names]
+        # month-partitioned input: read only the stale months' folders
+        source = merged.where(F.col(MONTH_PARTITION).isin(*stale)) if MONTH_PARTITION in merged.columns else merged
         table = rfm.rfm_customer_month(source, as_of).withColumn("month", F.col("month").cast("date"))
-        lo, hi = min(stale), max(stale)
-        table = table.where(F.col("month").between(F.lit(lo), F.lit(hi)) & F.col("month").isin(*[F.lit(m) for m in stale]))
-        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(f"{store}/data"))
-        for m in stale:
-            marker = f"{store}/_fingerprints/month={m.isoformat()}/{marks[m]}"
-            if not path_exists(spark, marker):
-                write_marker(spark, marker, "written")
+        (table.where(F.col("month").isin(*stale)).hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{store}/data"))
+
+    manifest.update(spark, f"{store}/_manifest", current, write, {_dt.date(m.year, m.month, 1).isoformat() for m in rerun})
     if not path_exists(spark, f"{store}/data"):
         return spark.createDataFrame([], "month timestamp_ntz, customer_unique_id string, recency bigint, "
                                          "frequency bigint, monetary double")
     # a month whose input has gone keeps its old partition on disk but is not part of the table
     stored = spark.read.schema(RFM_STORE_SCHEMA).parquet(f"{store}/data").where(
-        F.col("month").isin(*[F.lit(m) for m in sorted(fps)]) if fps else F.lit(False))
+        F.col("month").isin(*[F.lit(m) for m in sorted(months)]) if months else F.lit(False))
     return stored.select(F.col("month").cast("timestamp_ntz").alias("month"), CUSTOMER, "recency", "frequency",
                          "monetary")
 
