@@ -1,8 +1,10 @@
 """Ready-to-run jobs: one function per dashboard query.
 
 Every job takes a session and the folder holding the five order tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; parameters take
-the dashboard's defaults (the purchase-date range of :func:`date_bounds`).
+(``<folder>/<table>.parquet``) and returns a lazy DataFrame.  Jobs over a range
+of purchases take ``start_date`` and ``end_date``, dates or full timestamps, by
+default the dates of :func:`date_bounds`; RFM jobs take ``as_of``, by default
+:func:`report_as_of`.
 Jobs that write tables put them under the session's checkpoint folder.
 """
 
@@ -13,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (dates, delivery, features, payments, promises, quality, reviews, rfm, segments,
+from vitrine.operators import (dates, delivery, features, payments, prices, promises, quality, reviews, rfm, segments,
                                timestamps)
 from vitrine.operators import orders as order_ops
 from vitrine.plans import backfill, checks, incremental, reports, scoring
@@ -21,24 +23,12 @@ from vitrine.plans import overview as overview_plan
 from vitrine.plans import publish as publish_plan
 from vitrine.schemas import TABLES
 from vitrine.session import materialize, work_path
-from vitrine.sources.tables import read_table, table_files
+from vitrine.sources.tables import read_table
 
-_RANGE_CACHE: dict = {}
 
-
-def _default_range(spark: SparkSession, folder: str):
-    """The default purchase-date range of the order table in ``folder``.
-
-    The bounds are reused while the table's files are unchanged, so a series
-    of dashboard jobs scans for them once.
-    """
-    key = table_files(spark, folder, "orders_merged")
-    if not key or key not in _RANGE_CACHE:
-        found = dates.resolve_range(read_table(spark, folder, "orders_merged"))
-        if not key:
-            return found
-        _RANGE_CACHE[key] = found
-    return _RANGE_CACHE[key]
+def _range(spark: SparkSession, folder: str, start_date=None, end_date=None) -> dates.DateRange | None:
+    """The given purchase-date range; a missing end is taken from the order table in ``folder``."""
+    return dates.resolve_range(read_table(spark, folder, "orders_merged"), start_date, end_date)
 
 
 def report_as_of() -> _dt.datetime:
@@ -55,22 +45,22 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return dates.date_bounds(read_table(spark, folder, "orders_merged"))
 
 
-def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+def filter_date_range(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Order-payment rows purchased within the default range, all columns unchanged."""
-    return dates.filter_date_range(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
+    return dates.filter_date_range(read_table(spark, folder, "orders_merged"), _range(spark, folder, start_date, end_date))
 
 
-def restrict_to_orders(spark: SparkSession, folder: str) -> DataFrame:
+def restrict_to_orders(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Item-review rows whose order was bought within the default range, never multiplied."""
     orders = read_table(spark, folder, "orders_merged")
     return order_ops.restrict_to_orders(read_table(spark, folder, "sales_reviews"),
-                                        order_ops.kept_orders(orders, _default_range(spark, folder)))
+                                        order_ops.kept_orders(orders, _range(spark, folder, start_date, end_date)))
 
 
-def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+def seller_performance(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per seller, item rows sold and mean review score for orders bought in the default range."""
     orders = read_table(spark, folder, "orders_merged")
-    return reviews.seller_performance(read_table(spark, folder, "sales_reviews"), orders, _default_range(spark, folder))
+    return reviews.seller_performance(read_table(spark, folder, "sales_reviews"), orders, _range(spark, folder, start_date, end_date))
 
 
 def seller_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +69,11 @@ def seller_performance_monthly(spark: SparkSession, folder: str) -> DataFrame:
                                               read_table(spark, folder, "orders_merged"))
 
 
-def category_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def category_reviews(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per product category, mean review score and scored rows for orders bought in the default range."""
     orders = read_table(spark, folder, "orders_merged")
     return reviews.category_reviews(read_table(spark, folder, "product_reviews"), orders,
-                                    _default_range(spark, folder))
+                                    _range(spark, folder, start_date, end_date))
 
 
 def category_reviews_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +87,9 @@ def processing_hours(spark: SparkSession, folder: str) -> DataFrame:
     return payments.processing_hours(read_table(spark, folder, "orders_merged"))
 
 
-def payment_processing(spark: SparkSession, folder: str) -> DataFrame:
+def payment_processing(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per payment type, mean approval hours and row count within the default range."""
-    return payments.payment_processing(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
+    return payments.payment_processing(read_table(spark, folder, "orders_merged"), _range(spark, folder, start_date, end_date))
 
 
 def payment_processing_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,33 +102,33 @@ def delivery_hours(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_hours(read_table(spark, folder, "geo_orders"))
 
 
-def _cities(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery.city_delivery(read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
+def _cities(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return delivery.city_delivery(read_table(spark, folder, "geo_orders"), _range(spark, folder, start_date, end_date))
 
 
-def city_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def city_delivery(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per city, mean delivery hours, rows and first known coordinates within the default range."""
-    return _cities(spark, folder)
+    return _cities(spark, folder, start_date, end_date)
 
 
-def city_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+def city_coordinates(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per city, first known latitude and longitude in file order, each chosen separately."""
-    return delivery.city_coordinates(read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
+    return delivery.city_coordinates(read_table(spark, folder, "geo_orders"), _range(spark, folder, start_date, end_date))
 
 
-def fastest_city(spark: SparkSession, folder: str) -> DataFrame:
+def fastest_city(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """The city with the lowest mean delivery hours within the default range."""
-    return delivery.fastest_city(_cities(spark, folder))
+    return delivery.fastest_city(_cities(spark, folder, start_date, end_date))
 
 
-def slowest_city(spark: SparkSession, folder: str) -> DataFrame:
+def slowest_city(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """The city with the highest mean delivery hours within the default range."""
-    return delivery.slowest_city(_cities(spark, folder))
+    return delivery.slowest_city(_cities(spark, folder, start_date, end_date))
 
 
-def top_fastest_cities(spark: SparkSession, folder: str) -> DataFrame:
+def top_fastest_cities(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """The ten cities with the lowest mean delivery hours, ranked."""
-    return delivery.top_fastest_cities(_cities(spark, folder))
+    return delivery.top_fastest_cities(_cities(spark, folder, start_date, end_date))
 
 
 def city_delivery_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,14 +141,14 @@ def approx_city_delivery_quantiles(spark: SparkSession, folder: str) -> DataFram
     return delivery.approx_city_delivery_quantiles(read_table(spark, folder, "geo_orders"))
 
 
-def rfm_customer_month(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_customer_month(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per customer and purchase month: recency in days, purchase rows and spend."""
-    return rfm.rfm_customer_month(read_table(spark, folder, "merged_data"), report_as_of())
+    return rfm.rfm_customer_month(read_table(spark, folder, "merged_data"), as_of or report_as_of())
 
 
-def rfm_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_monthly(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per purchase month, average recency, frequency and monetary value of its customers."""
-    return rfm.rfm_monthly(read_table(spark, folder, "merged_data"), report_as_of())
+    return rfm.rfm_monthly(read_table(spark, folder, "merged_data"), as_of or report_as_of())
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,22 +193,22 @@ def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- composed reports -------------------------------------------------------
 
-def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+def overview_report(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """The overview page for the default range as one (section, key, metric, value) table."""
     orders = read_table(spark, folder, "orders_merged")
     return overview_plan.overview_report(orders, read_table(spark, folder, "sales_reviews"),
                                          read_table(spark, folder, "product_reviews"),
-                                         read_table(spark, folder, "geo_orders"), _default_range(spark, folder))
+                                         read_table(spark, folder, "geo_orders"), _range(spark, folder, start_date, end_date))
 
 
-def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_report(spark: SparkSession, folder: str, start_date=None, end_date=None, as_of=None) -> DataFrame:
     """Monthly average recency, frequency and monetary value of the default range's customers."""
-    return reports.rfm_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder), report_as_of())
+    return reports.rfm_report(read_table(spark, folder, "merged_data"), _range(spark, folder, start_date, end_date), as_of or report_as_of())
 
 
-def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
+def segmentation_report(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Every customer of the default range with raw features, z-values and k-means segment."""
-    return reports.segmentation_report(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
+    return reports.segmentation_report(read_table(spark, folder, "merged_data"), _range(spark, folder, start_date, end_date))
 
 
 # --- segments ---------------------------------------------------------------
@@ -254,9 +244,9 @@ def cluster_points(spark: SparkSession, folder: str) -> DataFrame:
     return segments.cluster_points(segments.assign_clusters(_z_with_raw(spark, folder), segments.SEGMENT_PROTOTYPES))
 
 
-def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def feature_statistics(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Fit preprocessing and centres on the default range and save them as a model."""
-    model = scoring.fit_model(read_table(spark, folder, "merged_data"), _default_range(spark, folder))
+    model = scoring.fit_model(read_table(spark, folder, "merged_data"), _range(spark, folder, start_date, end_date))
     scoring.save_model(spark, model, _store(spark, "model_feature_statistics", folder))
     return scoring.statistics_frame(spark, model)
 
@@ -264,7 +254,7 @@ def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def segment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the first half of the history, save, reload and label the second half."""
     merged = read_table(spark, folder, "merged_data")
-    fit_range, score_range = scoring.split_range(_default_range(spark, folder))
+    fit_range, score_range = scoring.split_range(_range(spark, folder))
     path = _store(spark, "model_segment_scoring", folder)
     scoring.save_model(spark, scoring.fit_model(merged, fit_range, segments.SEGMENT_PROTOTYPES), path)
     return scoring.score(merged, score_range, scoring.load_model(spark, path))
@@ -317,17 +307,17 @@ def _store(spark: SparkSession, kind: str, folder: str) -> str:
     return work_path(spark, "stores", STORE_LAYOUT, kind, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
 
 
-def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_publish(spark: SparkSession, folder: str, start_date=None, end_date=None, as_of=None) -> DataFrame:
     """Compute both dashboard pages for the default range and publish the nine tables."""
     tables = _five_tables(spark, folder)
-    return publish_plan.dashboard_publish(spark, tables, _default_range(spark, folder), report_as_of(),
+    return publish_plan.dashboard_publish(spark, tables, _range(spark, folder, start_date, end_date), as_of or report_as_of(),
                    _store(spark, "dashboard", folder))
 
 
 def overview_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly overview partitions for every month of the history (pending months only)."""
     tables = _five_tables(spark, folder)
-    bounds = _default_range(spark, folder)
+    bounds = _range(spark, folder)
     if bounds is None:
         return spark.createDataFrame([], "month timestamp_ntz, section string, key string, metric string, value double")
     return backfill.overview_backfill(spark, tables, _store(spark, "overview_backfill", folder), bounds.start,
@@ -340,10 +330,10 @@ def customer_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
                                                 _store(spark, "customer_features", folder))
 
 
-def rfm_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_month_partitions(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Keep a month-partitioned customer-month RFM store current, recomputing changed months."""
     return incremental.rfm_month_partitions(spark, read_table(spark, folder, "merged_data"),
-                                            _store(spark, "rfm_months", folder), report_as_of())
+                                            _store(spark, "rfm_months", folder), as_of or report_as_of())
 
 
 # --- per-row time columns -------------------------------------------------------
@@ -363,9 +353,9 @@ def purchase_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return timestamps.purchase_buckets(read_table(spark, folder, "orders_merged"))
 
 
-def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+def customer_recency(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Per customer, latest valid purchase and whole days from it to the run's as-of instant."""
-    return rfm.customer_recency(read_table(spark, folder, "merged_data"), report_as_of())
+    return rfm.customer_recency(read_table(spark, folder, "merged_data"), as_of or report_as_of())
 
 
 # --- delivery promises ------------------------------------------------------------
@@ -392,6 +382,14 @@ def review_answer_hours_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_answer_hours_monthly(read_table(spark, folder, "sales_reviews"))
 
 
-def installment_profile(spark: SparkSession, folder: str) -> DataFrame:
+def category_price_bands(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Per product category, item price quartiles and freight as a share of price for orders bought in the range."""
+    return prices.category_price_bands(read_table(spark, folder, "sales_reviews"),
+                                       read_table(spark, folder, "product_reviews"),
+                                       read_table(spark, folder, "orders_merged"),
+                                       _range(spark, folder, start_date, end_date))
+
+
+def installment_profile(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per payment type and installment count, payment rows and mean payment value in the default range."""
-    return payments.installment_profile(read_table(spark, folder, "orders_merged"), _default_range(spark, folder))
+    return payments.installment_profile(read_table(spark, folder, "orders_merged"), _range(spark, folder, start_date, end_date))

@@ -1,9 +1,8 @@
 """Purchase-date ranges: the dashboard's default bounds and its range filter.
 
-A range is two calendar dates.  Rows are kept when
-``start 00:00:00 <= purchase <= end 00:00:00``: the end bound is midnight at
-the *start* of the end date, so later purchases on that day fall outside.
-Callers wanting the whole end day pass the following date.
+A range is two bounds, both included.  A date stands for midnight at its
+*start*, so later purchases on an end date fall outside.  Callers wanting the
+whole end day pass the following date or a full timestamp.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ class DateRange:
 
     @staticmethod
     def of(start, end) -> "DateRange":
-        return DateRange(_as_date(start), _as_date(end))
+        """The range between two dates, datetimes or ISO texts of either."""
+        return DateRange(_as_bound(start), _as_bound(end))
 
     def contains(self, ts: Column) -> Column:
         """Predicate on a ``timestamp_ntz`` column; null timestamps are outside."""
@@ -40,19 +40,22 @@ class DateRange:
         text could not be parsed, for jobs that must see (and reject) them.
         """
         first = _dt.date(self.start.year, self.start.month, 1)
-        cond = F.col(MONTH_PARTITION).between(F.lit(first), F.lit(self.end))
+        cond = F.col(MONTH_PARTITION).between(F.lit(first), F.lit(_dt.date(self.end.year, self.end.month, self.end.day)))
         return (cond | F.col(MONTH_PARTITION).isNull()) if keep_unparsed else cond
 
     def __str__(self) -> str:
         return f"{self.start.isoformat()}..{self.end.isoformat()}"
 
 
-def _as_date(value) -> _dt.date:
-    if isinstance(value, _dt.datetime):
-        return value.date()
-    if isinstance(value, _dt.date):
+def _as_bound(value) -> _dt.date:
+    """A date where the value is one or a midnight, else the full timestamp."""
+    if not isinstance(value, _dt.date):
+        value = _dt.datetime.fromisoformat(str(value))
+    if not isinstance(value, _dt.datetime):
         return value
-    return _dt.date.fromisoformat(str(value)[:10])
+    if value.tzinfo is not None:
+        raise ValueError(f"purchase times have no zone, so a range cannot have one: {value}")
+    return value.date() if value.time() == _dt.time() else value
 
 
 def date_bounds(orders_merged: DataFrame) -> DataFrame:
@@ -71,8 +74,8 @@ def resolve_range(orders_merged: DataFrame, start_date=None, end_date=None) -> D
     row = date_bounds(_bounding_months(orders_merged)).first()
     if row is None or row["min_date"] is None:
         return None
-    return DateRange.of(start_date if start_date is not None else row["min_date"],
-                        end_date if end_date is not None else row["max_date"])
+    return DateRange.of(start_date if start_date is not None else row["min_date"].date(),
+                        end_date if end_date is not None else row["max_date"].date())
 
 
 def _bounding_months(orders_merged: DataFrame) -> DataFrame:

@@ -40,22 +40,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
     """Read several exports from ``folder``, keyed by table name."""
     return {name: read_table(spark, folder, name) for name in names}
-
-
-def table_files(spark: SparkSession, folder: str, name: str) -> tuple:
-    """Identity of a table's files: (path, length, modification time) of each, sorted.
-
-    Used to reuse values derived from a table for as long as its files are
-    unchanged.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return ()
-    files = fs.listFiles(path, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
