@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import assert_rows, data_dir, rows_of
 from vitrine import jobs
 from vitrine.__main__ import main
+from vitrine.operators.delivery import city_coordinates
 from vitrine.operators.dates import DateRange, filter_date_range
 from vitrine.operators.prices import category_price_bands
 
@@ -48,3 +49,11 @@ def test_price_bands_count_each_item_once(spark):
     # toys: 10, 20, 20.5, 40 with places 0.75, 1.5 and 2.25
     assert_rows(rows_of(got), [("gifts", 1, 0.0, 0.0, 0.0, None), ("toys", 4, 17.5, 20.25, 25.375, 0.1)])
     assert category_price_bands(sales, products, orders, None).count() == 0
+
+
+def test_first_coordinates_without_file_order(spark):
+    early, late = dt.datetime(2021, 1, 2), dt.datetime(2021, 1, 3)
+    geo = spark.createDataFrame(
+        [("o3", late, "x", 1.0, 1.0), ("o2", early, "x", 5.0, None), ("o1", early, "x", None, 8.0), ("o2", early, "x", 4.0, 7.0)],
+        "order_id string, order_purchase_timestamp timestamp_ntz, geolocation_city string, geolocation_lat double, geolocation_lng double")
+    assert rows_of(city_coordinates(geo, DateRange.of("2021-01-01", "2021-01-31"))) == [("x", 4.0, 8.0)]

@@ -2,8 +2,8 @@
 
 City names are compared exactly as typed (case, accents and padding make
 different cities); null, empty and missing-token names are dropped.  The
-first known coordinates are taken in file order (``row_seq``), latitude and
-longitude each on their own, with an aggregate that combines map-side so one
+first known coordinates are taken in file order (``row_seq``, where the export
+has it), latitude and longitude each on their own, with an aggregate that combines map-side so one
 hot city never gathers its rows in a single task.
 """
 
@@ -38,17 +38,22 @@ def delivery_hours(geo_orders: DataFrame) -> DataFrame:
         "row_seq", "order_id", (F.col(_MICROS) / F.lit(float(MICROS_PER_HOUR))).alias("delivery_time"))
 
 
-def _first_known(column: str) -> F.Column:
-    """Value of ``column`` on the lowest-``row_seq`` row where it is not null."""
-    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("row_seq")))
+def _first_coordinates(geo: DataFrame) -> list[F.Column]:
+    """First known latitude and longitude, each on its own, in file order.
+
+    Exports without ``row_seq`` are taken in order of purchase time, order id,
+    latitude and longitude.
+    """
+    points = ["geolocation_lat", "geolocation_lng"]
+    place = F.col("row_seq") if "row_seq" in geo.columns else F.struct(PURCHASE, "order_id", *points)
+    return [F.min_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in points]
 
 
 def delivery_metrics(geo: DataFrame, *keys: str, coordinates: bool = True) -> DataFrame:
     """Per city (and extra keys): mean delivery hours, row count and first coordinates."""
     aggs = [sum_hours_mean(F.col(_MICROS)).alias("delivery_time"), F.count(F.lit(1)).alias("total_orders")]
     if coordinates:
-        aggs += [_first_known("geolocation_lat").alias("geolocation_lat"),
-                 _first_known("geolocation_lng").alias("geolocation_lng")]
+        aggs += _first_coordinates(geo)
     return _with_delivery_micros(known_city(geo)).groupBy(*keys, CITY).agg(*aggs)
 
 
@@ -62,8 +67,7 @@ def city_coordinates(geo_orders: DataFrame, date_range: DateRange | None) -> Dat
     return (
         known_city(filter_date_range(geo_orders, date_range))
         .groupBy(CITY)
-        .agg(_first_known("geolocation_lat").alias("geolocation_lat"),
-             _first_known("geolocation_lng").alias("geolocation_lng"))
+        .agg(*_first_coordinates(geo_orders))
     )
 
 
