@@ -12,35 +12,43 @@ NUMBERS = 4
 BITS = 64 * NUMBERS
 #: Blocks that a fingerprint is compared by: two in each number.
 BLOCKS = 2 * NUMBERS
-#: Each sum counts two bits' votes, in its upper and lower half.
-_PAIR = (1 << 32) | 1
+#: Terms of up to this many letters have no weight.
+SHORT = 3
+#: The lower half of a sum; each sum counts two bits' votes, one in either half.
+_LOW = 0xFFFFFFFF
 
 
 def _terms(text: Column) -> Column:
-    return F.split(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+")
+    return F.split(F.lower(text), r"[\x20\x09-\x0D]+")
 
 
 def _votes() -> list[Column]:
-    """Sums of the terms' weights, per pair of bits and in all.
+    """Sums of the terms' weights, per pair of bits of a half fingerprint and in all.
 
     A term weighs more the longer it is: short words stand in every text.
     """
-    weight = F.pow(F.greatest(F.least(F.length("term"), F.lit(16)) - 3, F.lit(0)), 2).cast("bigint")
+    letters = F.greatest(F.least(F.length("term"), F.lit(16)), F.lit(SHORT)) - SHORT
+    weight = (letters * letters).cast("bigint")
+    both = weight.bitwiseOR(F.shiftleft(weight, 32))
     sums = [F.sum(weight).alias("weight")]
-    for n in range(NUMBERS):
-        bits = F.xxhash64("term", F.lit(n))
-        sums += [F.sum(F.shiftrightunsigned(bits, k).bitwiseAND(F.lit(_PAIR)) * weight).alias(f"v{n}_{k}") for k in range(32)]
+    for n in range(NUMBERS // 2):
+        bits = F.xxhash64("term", F.col("half"), F.lit(n))
+        # all ones where the bit is set; plain bit operations, as checked arithmetic takes far longer
+        spread = lambda k: F.shiftright(F.shiftleft(bits, 63 - k), 63)
+        for k in range(32):
+            mask = spread(k).bitwiseAND(F.lit(_LOW)).bitwiseOR(F.shiftleft(spread(k + 32), 32))
+            sums.append(F.sum(both.bitwiseAND(mask)).alias(f"v{n}_{k}"))
     return sums
 
 
 def _numbers() -> Column:
-    """The fingerprint: each bit is set if more than half of the weight voted for it."""
+    """Half a fingerprint: each bit is set if more than half of the weight voted for it."""
     out = []
-    for n in range(NUMBERS):
+    for n in range(NUMBERS // 2):
         number = F.lit(0).cast("bigint")
         for k in range(32):
             both = F.col(f"v{n}_{k}")
-            for half, place in ((both.bitwiseAND(F.lit(0xFFFFFFFF)), k), (F.shiftrightunsigned(both, 32), k + 32)):
+            for half, place in ((both.bitwiseAND(F.lit(_LOW)), k), (F.shiftrightunsigned(both, 32), k + 32)):
                 number = number.bitwiseOR(F.shiftleft((half * 2 > F.col("weight")).cast("bigint"), place))
         out.append(number)
     return F.array(*out)
@@ -59,10 +67,16 @@ def written(fingerprint: Column) -> Column:
     return F.concat(*(F.lpad(F.hex(F.get(fingerprint, F.lit(n))), 16, "0") for n in range(NUMBERS)))
 
 
-def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """Add up the votes of each text's terms; ``keys`` name a row.  Returns ``keys`` and ``numbers``."""
-    terms = texts.select(*keys, F.explode(_terms(F.col(text))).alias("term"))
-    return terms.groupBy(*keys).agg(*_votes()).select(*keys, _numbers().alias("numbers"))
+def half_fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """Add up the votes of each text's terms; ``keys`` name a row.
+
+    Returns ``keys``, ``half`` (0 and 1) and ``numbers``, that half of the
+    fingerprint: Spark compiles an aggregate of up to 100 columns only.  Terms
+    without weight are left out, but for the first, which keeps its row.
+    """
+    terms = texts.select(*keys, F.posexplode(_terms(F.col(text))).alias("at", "term")).where((F.col("at") == 0) | (F.length("term") > SHORT))
+    halves = terms.select(*keys, "term", F.explode(F.array(F.lit(0), F.lit(1))).alias("half"))
+    return halves.groupBy(*keys, "half").agg(*_votes()).select(*keys, "half", _numbers().alias("numbers"))
 
 
 def in_order(docs: DataFrame) -> DataFrame:
@@ -111,11 +125,12 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     versions = edited.select("bin", "place", "copy", "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                              F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("text")),
                                                F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"))
-    numbers = fingerprints(versions.select(*keys[:-1], "v.version", "v.text"), keys, "text")
-    along = Window.partitionBy("bin").orderBy("place", "version")
-    return numbers.select("*", F.lead("numbers", 1).over(along).alias("edited_numbers"),
-                          F.lead("numbers", 2).over(along).alias("next_numbers")).where("version = 0 and copy = 0").select(
-        "doc_id", "n_chars", "edited_sha256", "numbers", "edited_numbers", "next_numbers")
+    halves = half_fingerprints(versions.select(*keys[:-1], "v.version", "v.text"), keys, "text")
+    along = Window.partitionBy("bin").orderBy("place", "version", "half")
+    whole = lambda k: F.concat(F.lead("numbers", k).over(along), F.lead("numbers", k + 1).over(along))
+    return halves.select("doc_id", "n_chars", "edited_sha256", "version", "half", "copy", whole(0).alias("numbers"),
+                         whole(2).alias("edited_numbers"), whole(4).alias("next_numbers")).where(
+        "version = 0 and half = 0 and copy = 0").drop("version", "half", "copy")
 
 
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = BLOCKS - 1) -> DataFrame:
@@ -129,7 +144,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = BLOCKS -
     """
     if not 0 <= radius < BLOCKS:
         raise ValueError(f"the radius must be below {BLOCKS}")
-    block = lambda x, k: F.shiftrightunsigned(F.get(x, F.lit(k // 2)), 32 * (k % 2)).bitwiseAND(F.lit(0xFFFFFFFF))
+    block = lambda x, k: F.shiftrightunsigned(F.get(x, F.lit(k // 2)), 32 * (k % 2)).bitwiseAND(F.lit(_LOW))
     tables = lambda x: F.posexplode(F.array(*(block(x, k) for k in range(BLOCKS)))).alias("table", "front")
     every = prints.groupBy("numbers").agg(F.count(F.lit(1)).alias("n"))
     asked = queries.select("numbers").distinct()
