@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from vitrine.llm import (bpe, components, fingerprints, jobs, language, near_text, packing, personal, quality,
+from vitrine.llm import (bpe, components, fingerprints, jobs, language, near_text, packing, passages, personal, quality,
                          repeated_lines, urls, vectors)
 
 
@@ -91,6 +91,32 @@ def test_later_copies_of_repeated_passages_go(make_docs, sentence):
     assert repeated_lines.remove_repeated(make_docs([])).count() == 0
 
 
+def test_repeated_passages_within_lines_go(make_docs, sentence):
+    passage, own = sentence(1, 60), [sentence(k, 20) for k in range(2, 8)]
+    texts = {1: f"{own[0]} {passage} {own[1]}", 2: f"{own[2]} {passage} {own[3]}", 3: f"{own[4]} {passage.replace(' ', chr(10), 30)}\n{own[5]}",
+             4: " ".join(passage.split()[:49]), 5: passage.upper(), 6: "word " * 120}
+    rows = repeated_lines.remove_repeated(make_docs([*texts.items()])).collect()
+    assert {r.doc_id: r.text for r in rows} == texts | {2: f"{own[2]} {own[3]}", 3: f"{own[4]}\n{own[5]}", 6: ("word " * 50).strip()}
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    source = rng.integers(0, 40, 400).astype(str)
+    docs = []
+    for i in range(60):
+        a, b = rng.integers(0, 380, 2)
+        docs.append((i, 0, " ".join([*rng.integers(0, 40, 9).astype(str), *source[a:a + 12], *source[b:b + 7], *["7"] * int(rng.integers(0, 20))])))
+    first, expected = {}, set()
+    for i, _, text in docs:
+        words = [(m.start(), m.end(), m[0]) for m in re.finditer(r"\S+", text)]
+        for k in range(len(words) - 7):
+            at = first.setdefault(tuple(w[2] for w in words[k:k + 8]), (i, k))
+            if at[0] != i or k >= at[1] + 8:
+                expected.add((i, words[k][0], words[k + 7][1]))
+    found = passages.repeated(spark.createDataFrame(docs, "doc_id bigint, version bigint, text string"), 8).collect()
+    assert len(expected) > 50 and {(r.doc_id, s.start, s.end) for r in found for s in r.spans} == expected
+
+
 def test_near_duplicate_documents_equal_brute_force(make_docs, sentence):
     base = sentence(1, 100).split()
     edit = lambda *places: " ".join("edited" if k in places else w for k, w in enumerate(base))

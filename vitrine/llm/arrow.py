@@ -69,16 +69,17 @@ def _powers(base: int, n: int) -> np.ndarray:
 class Words:
     """Words of a slice of documents: what stands between ASCII white space."""
 
-    hashes: np.ndarray  # one unsigned 64-bit integer per word, A-Z taken as a-z
+    hashes: np.ndarray  # one unsigned 64-bit integer per word
     first: np.ndarray  # per document, the number of its first word; at the end, of all words
     starts: np.ndarray  # byte positions
     ends: np.ndarray
 
 
 class WordReader:
-    """Splits and hashes words with array operations only."""
+    """Splits and hashes words with array operations only; with ``fold``, A-Z is taken as a-z."""
 
-    def __init__(self):
+    def __init__(self, fold: bool = True):
+        self.values = _BYTE[_LOWER] if fold else _BYTE
         self.up = self.down = np.zeros(0, np.uint64)
 
     def read(self, texts: pa.Array) -> Words:
@@ -97,6 +98,6 @@ class WordReader:
         stops[:-1] &= ~word[1:] | begins[1:]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[_LOWER[raw]] * self.up[:n], out=sums[1:])
+        np.cumsum(self.values[raw] * self.up[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self.down[starts])
         return Words(hashes, np.searchsorted(starts, at), starts, ends)

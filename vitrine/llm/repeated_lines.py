@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found line by line with a distributed suffix array."""
+"""Removal of repeated passages; those of whole lines are found with a distributed suffix array."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm import passages
 from vitrine.llm.storage import store
 
 
@@ -73,12 +74,14 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def remove_repeated(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete later copies of passages of whole lines with at least ``min_words`` words.
+    """Delete later copies of passages with at least ``min_words`` words, wherever in a line they begin and end.
 
-    Returns the rows of ``docs`` with ``text`` changed where lines went, and
-    ``lines_removed``.  The first copy, by doc_id, stays.  Lines are compared
-    without spaces around them, blank lines don't interrupt a passage, and
-    words are counted by the spaces between them.
+    Returns the rows of ``docs`` with ``text`` changed where passages went, and
+    ``lines_removed``, the lines that went whole.  The first copy, by doc_id,
+    stays.  Passages are compared in two ways: by whole lines without spaces
+    around them, where blank lines don't interrupt a passage and words are
+    counted by the spaces between them; and by words, whatever white space is
+    between them.
 
     Null and empty texts are unchanged.  Rows equal in doc_id and text are one
     document and get the same text; rows without a doc_id are neither changed nor
@@ -87,8 +90,12 @@ def remove_repeated(docs: DataFrame, min_words: int = 50) -> DataFrame:
     rows = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"), F.struct("*").alias("row"))
     distinct = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     gone = repeated(distinct, min_words).dropDuplicates(["doc_id", "version"])
-    joined = rows.join(gone, (F.col("_id") == F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
-    kept = F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text"))
-    return joined.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    spans = passages.repeated(distinct.dropDuplicates(["doc_id", "version"]), min_words)
+    marks = gone.join(spans, ["doc_id", "version"], "full")
+    joined = rows.join(marks, (F.col("_id") == F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
+    marked = F.col("doc_id").isNotNull()
+    cut = F.udf(passages.cut, "text string, lines int", useArrow=True)
+    left = joined.withColumn("left", cut(F.when(marked, F.col("row.text")), "gone", "spans"))
+    text = F.when(marked, F.col("left.text")).otherwise(F.col("row.text"))
+    return left.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
+                       F.coalesce("left.lines", F.lit(0)).alias("lines_removed"))
