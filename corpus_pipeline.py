@@ -23,8 +23,11 @@ def with_text(docs: DataFrame, text: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
-    found = language.identify(docs, language.learn(docs), *(F.col(c) for c in docs.columns))
+    """Drop documents that are in no language: null texts and those without a letter."""
+    automata = language.learn(docs)
+    if not automata:
+        return docs.where(language.lettered(F.col("text")))
+    found = language.identify(docs, automata, *(F.col(c) for c in docs.columns))
     return found.where("lang_pred <> 'und'").select(*docs.columns)
 
 

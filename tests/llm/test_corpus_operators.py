@@ -168,6 +168,15 @@ def test_languages_of_held_out_documents(spark, make_docs):
     assert language.identify(make_docs([(1, "abc")]), []).first().lang_pred == "und"
 
 
+def test_languages_are_learned_from_long_and_much_repeated_texts(make_docs, sentence):
+    texts = [sentence(1, 3000), *[sentence(2, 500)] * 3000, sentence(3, 500)]
+    docs = make_docs([*enumerate(texts)]).withColumn("lang", F.when(F.col("doc_id") == 0, "long").otherwise("copied"))
+    sizes = {a.language: a.size for a in language.learn(docs)}
+    assert sizes["copied"] == len(texts[1]) + len(texts[-1]) + 2 and len(texts[0]) < sizes["long"] < len(texts[0]) + 20
+    unlabelled = make_docs([(1, "some words"), (2, "12 !"), (3, None)])
+    assert [r.doc_id for r in corpus_pipeline.keep_languages(None, unlabelled, "").collect()] == [1]
+
+
 def test_phrases_equal_greedy_longest_matches():
     import pyarrow as pa
     source = "abracadabra alakazam"

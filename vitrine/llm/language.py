@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.arrow import slices, text_bytes
 
-#: Bytes of labelled text learned per language, and the longest document taken for it.
+#: Bytes of labelled text learned per language, and the characters of the longest piece taken for it.
 SAMPLE_BYTES, LONGEST = 60_000, 4_000
 #: A document is parsed in blocks of this many bytes; each begins a new phrase.
 BLOCK = 2048
@@ -114,14 +114,15 @@ class Parser:
 def learn(labelled: DataFrame) -> list[Automaton]:
     """One automaton per language from about SAMPLE_BYTES of its labelled texts.
 
-    ``labelled`` has ``text`` and ``lang``.  Documents of at most LONGEST bytes
-    are chosen by the hash of their text, so a repeated text counts once, and
-    languages with little text are learned from all of it.
+    ``labelled`` has ``text`` and ``lang``.  Texts are cut into pieces of at most
+    LONGEST characters, which are chosen by their hash, so a repeated piece counts
+    once, and languages with little text are learned from all of it.
     """
-    usable = labelled.where("text is not null and lang is not null").select(
-        "lang", "text", F.octet_length("text").alias("size")).where(F.col("size") <= LONGEST)
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{LONGEST}}}"), F.lit(0))
+    usable = labelled.where("text is not null and lang is not null").select("lang", F.explode(pieces).alias("text"))
+    sizes = usable.select("lang", F.xxhash64("text").alias("name"), F.octet_length("text").alias("size")).distinct()
     dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    totals = usable.groupBy("lang").agg(F.sum("size").alias("total")).collect()
+    totals = sizes.groupBy("lang").agg(F.sum("size").alias("total")).collect()
     chosen = F.lit(False)
     for row in totals:
         chosen = chosen | ((F.col("lang") == row["lang"]) & (dice < 3 * SAMPLE_BYTES / max(row["total"], 1)))
@@ -145,6 +146,11 @@ def hash_of(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
+def lettered(text: Column) -> Column:
+    """Whether a text has a letter; not so for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, automata: list[Automaton], *keep: Column) -> DataFrame:
     """Predict the language of every whole text.
 
@@ -157,8 +163,7 @@ def identify(docs: DataFrame, automata: list[Automaton], *keep: Column) -> DataF
     """
     keep = keep or (F.col("doc_id"),)
     shared = docs.sparkSession.sparkContext.broadcast(automata)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    given = docs.select(F.struct(*keep).alias("kept"), F.when(lettered, F.col("text")).otherwise("").alias("text"))
+    given = docs.select(F.struct(*keep).alias("kept"), F.when(lettered(F.col("text")), F.col("text")).otherwise("").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = Parser(shared.value) if shared.value else None
