@@ -202,6 +202,21 @@ def test_fingerprints_follow_the_next_document(make_docs, sentence):
     assert fingerprints.document_fingerprints(make_docs([])).count() == 0
 
 
+def test_close_fingerprints_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    base = [int(x) for x in rng.integers(-2**63, 2**63, 4)]
+    prints = [base, base]
+    for n in [*range(1, 41), *[31] * 20, *[32] * 20]:
+        changed = list(base)
+        for bit in rng.choice(256, n, replace=False).tolist():
+            changed[bit // 64] ^= -2**63 if bit % 64 == 63 else 1 << bit % 64
+        prints.append(changed)
+    frame = spark.createDataFrame([(p,) for p in prints], "numbers array<bigint>")
+    bits = lambda a, b: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b))
+    found = {tuple(r.numbers): r.n_near for r in fingerprints.within_radius(frame.limit(6), frame).collect()}
+    assert found == {tuple(q): sum(bits(p, q) <= 31 for p in prints) for q in prints[:6]} and found[tuple(base)] == 53
+
+
 def test_rules_learn_quality(spark, make_docs):
     folder = data_dir("sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from vitrine.llm.storage import store
 #: A fingerprint is this many 64-bit numbers.
 NUMBERS = 4
 BITS = 64 * NUMBERS
-#: Blocks that a fingerprint is compared by: two in each number.
-BLOCKS = 2 * NUMBERS
+#: Where the blocks that a fingerprint is compared by begin in each number, and their bits.
+_CUTS = ((0, 22), (22, 21), (43, 21))
+BLOCKS = len(_CUTS) * NUMBERS
+#: Documents count as close up to this many differing bits: texts that share 80 % of their 5-word shingles
+#: differ in at most about so many, unrelated ones in over 100.
+RADIUS = 31
 #: Terms of up to this many letters have no weight.
 SHORT = 3
 #: The lower half of a sum; each sum counts two bits' votes, one in either half.
@@ -133,25 +139,41 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
         "version = 0 and half = 0 and copy = 0").drop("version", "half", "copy")
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = BLOCKS - 1) -> DataFrame:
+def _block(x: Column, k: int) -> Column:
+    start, bits = _CUTS[k % len(_CUTS)]
+    return F.shiftrightunsigned(F.get(x, F.lit(k // len(_CUTS))), start).bitwiseAND(F.lit((1 << bits) - 1))
+
+
+def _flips(most: int) -> Column:
+    """For the block ``table``, all numbers of its size in which at most ``most`` bits are set."""
+    masks = lambda bits: [sum(1 << k for k in places) for n in range(most + 1) for places in combinations(range(bits), n)]
+    return F.get(F.array(*(F.lit(masks(bits)).cast("array<bigint>") for _, bits in _CUTS)), F.col("table") % len(_CUTS))
+
+
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """How many documents' fingerprints lie within a Hamming ``radius`` of each query's.
 
-    Both tables have ``numbers``.  With fewer differing bits than blocks, two
-    fingerprints agree in a whole block, so one table per block, with that block
-    moved to the front, finds every pair.  Equal fingerprints are counted once
-    and weighed.  Returns the distinct ``numbers`` of the queries and ``n_near``,
-    the documents of the same fingerprint included.
+    Both tables have ``numbers``.  Of two fingerprints within the radius, some
+    block differs in at most radius / BLOCKS bits.  So one table per block, with
+    that block moved to the front, finds every pair when it is asked for each
+    query's block with up to so many bits flipped; more than two flips would be
+    too many to ask for.  Equal fingerprints are counted once and weighed.
+    Returns the distinct ``numbers`` of the queries and ``n_near``, the documents
+    of the same fingerprint included.
     """
-    if not 0 <= radius < BLOCKS:
-        raise ValueError(f"the radius must be below {BLOCKS}")
-    block = lambda x, k: F.shiftrightunsigned(F.get(x, F.lit(k // 2)), 32 * (k % 2)).bitwiseAND(F.lit(_LOW))
-    tables = lambda x: F.posexplode(F.array(*(block(x, k) for k in range(BLOCKS)))).alias("table", "front")
+    if not 0 <= radius < 3 * BLOCKS:
+        raise ValueError(f"the radius must be below {3 * BLOCKS}")
+    flips = radius // BLOCKS
+    tables = lambda x: F.posexplode(F.array(*(_block(x, k) for k in range(BLOCKS)))).alias("table", "front")
     every = prints.groupBy("numbers").agg(F.count(F.lit(1)).alias("n"))
-    asked = queries.select("numbers").distinct()
-    pairs = every.select("numbers", "n", tables(F.col("numbers"))).join(
-        asked.select(F.col("numbers").alias("query"), tables(F.col("numbers"))), ["table", "front"])
-    # a pair that agrees in several blocks counts in the first of them
-    first = F.coalesce(*(F.when(block(F.col("numbers"), k) == block(F.col("query"), k), k) for k in range(BLOCKS)))
+    asked = queries.select("numbers").distinct().select(F.col("numbers").alias("query"), tables(F.col("numbers")))
+    flip = F.explode(_flips(flips)).alias("flip")
+    probes = asked.select("query", "table", "front", flip).select("query", "table", F.col("front").bitwiseXOR(F.col("flip")).alias("front"))
+    # Spark takes the flipped blocks for few rows and would send them all to every executor
+    pairs = every.select("numbers", "n", tables(F.col("numbers"))).join(probes.hint("merge"), ["table", "front"])
+    # a pair that is found by several blocks counts in the first of them
+    apart = lambda k: F.bit_count(_block(F.col("numbers"), k).bitwiseXOR(_block(F.col("query"), k)))
+    first = F.coalesce(*(F.when(apart(k) <= flips, k) for k in range(BLOCKS)))
     near = pairs.where((first == F.col("table")) & (distance(F.col("numbers"), F.col("query")) <= radius))
     return near.groupBy(F.col("query").alias("numbers")).agg(F.sum("n").alias("n_near"))
 
