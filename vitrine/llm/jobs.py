@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import (bpe, fingerprints, language, near_text, packing, personal, quality, repeated_lines, urls,
-                         vectors)
+from vitrine.llm import (bpe, fingerprints, infill, language, main_text, near_text, packing, personal, quality,
+                         repeated_lines, urls, vectors)
 from vitrine.sources.tables import read_table
 
 #: URL policy: host, start of the path, verdict.
@@ -85,3 +85,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The URL policy's verdict on every page."""
     return urls.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def middles_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle document: its cuts, and digests of the result and of the text restored from it."""
+    moved = infill.move_middles(read_table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    return main_text.extract(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
