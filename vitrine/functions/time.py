@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.missing import is_missing_text
+
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -72,10 +74,10 @@ def parse_purchase_lenient(text: Column) -> Column:
 
 
 def parse_purchase_strict(text: Column, what: str = "order_purchase_timestamp") -> Column:
-    """Timestamp for valid text, null for null or empty text; other text fails the job."""
+    """Timestamp for valid text, null for null, empty text or a missing token; other text fails the job."""
     parsed = parse_purchase_lenient(text)
     return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast("timestamp_ntz"))
+        F.when(text.isNull() | is_missing_text(text), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid {what} text: '"), text, F.lit("'"))).cast("timestamp_ntz"))
     )

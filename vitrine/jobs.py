@@ -15,8 +15,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (dates, delivery, features, payments, prices, promises, quality, reviews, rfm, segments,
-                               timestamps)
+from vitrine.operators import (dates, delivery, facts, features, loyalty, payments, prices, promises, quality, reviews, rfm,
+                               segments, timestamps)
 from vitrine.operators import orders as order_ops
 from vitrine.plans import backfill, checks, incremental, reports, scoring
 from vitrine.plans import overview as overview_plan
@@ -393,3 +393,25 @@ def category_price_bands(spark: SparkSession, folder: str, start_date=None, end_
 def installment_profile(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per payment type and installment count, payment rows and mean payment value in the default range."""
     return payments.installment_profile(read_table(spark, folder, "orders_merged"), _range(spark, folder, start_date, end_date))
+
+
+# --- orders and customers -----------------------------------------------------------
+
+def order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, its true item, freight, payment and review figures, however often the exports repeat them."""
+    return facts.order_facts(*(read_table(spark, folder, name) for name in ("orders_merged", "sales_reviews", "merged_data")))
+
+
+def review_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly delivery time, delay, order size, price and freight each move the review score."""
+    return facts.review_drivers(order_facts(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Every customer of the range, scored from 1 to 5 on recency, frequency and monetary value."""
+    return loyalty.rfm_scores(reports.rows_in_range(read_table(spark, folder, "merged_data"), _range(spark, folder, start_date, end_date)))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first purchase, the customers who bought again in each later month and what they spent."""
+    return loyalty.cohort_retention(rfm.rfm_customer_month(read_table(spark, folder, "merged_data")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.missing import sql_token_list
 from vitrine.functions.money import MONEY_TYPE, exact_sum
 from vitrine.functions.time import month_start, ntz, parse_purchase_lenient, recency_days
 from vitrine.operators.dates import PURCHASE
@@ -77,7 +78,7 @@ PURCHASE_TEXT_SQL_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{
 # Reference SQL (DuckDB dialect) fragments for the purchase-text parsers.
 LENIENT_PURCHASE_SQL = (f"CASE WHEN regexp_full_match(order_purchase_timestamp, '{PURCHASE_TEXT_SQL_PATTERN}') "
                         "THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END")
-STRICT_PURCHASE_SQL = (f"CASE WHEN order_purchase_timestamp IS NULL OR order_purchase_timestamp = '' THEN NULL "
+STRICT_PURCHASE_SQL = (f"CASE WHEN order_purchase_timestamp IS NULL OR order_purchase_timestamp IN ({sql_token_list()}) THEN NULL "
                        f"WHEN regexp_full_match(order_purchase_timestamp, '{PURCHASE_TEXT_SQL_PATTERN}') "
                        "THEN CAST(order_purchase_timestamp AS TIMESTAMP) "
                        "ELSE CAST(error('invalid order_purchase_timestamp text') AS TIMESTAMP) END")
