@@ -168,3 +168,45 @@ def test_nan_prices_count_as_missing(spark):
     from vitrine.functions.money import exact_mean, exact_sum
     frame = spark.createDataFrame([(float("nan"),), (10.0,), (None,)], "price double")
     assert tuple(frame.agg(exact_mean(F.col("price")), exact_sum(F.col("price"))).first()) == (10.0, 10.0)
+
+
+def test_silhouettes_equal_their_pairwise_definition(spark):
+    import random
+    import numpy as np
+    rng = random.Random(6)
+    points = [tuple(rng.gauss(3 * (n % 3), 1) for _ in range(4)) for n in range(40)] + [(60.0, 0.0, 0.0, 0.0)]
+    z = _z_rows(spark, points)
+    rows = segments.rate_clusterings(z, range(2, 6)).collect()
+    assert {r.k for r in rows} == {2, 3, 4, 5}
+    x = np.array(points)
+    apart = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    for k in range(2, 6):
+        own = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
+        centres = np.array([[r[c] for c in features.Z_FEATURES] for r in own])
+        labels = ((x[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+        assert sum(r.size for r in own) == len(x)
+        for r in own:
+            members = np.flatnonzero(labels == r.cluster)
+            assert np.allclose(centres[r.cluster], x[members].mean(axis=0)) and r.size == len(members)
+            assert r.within_ss == pytest.approx(((x[members] - centres[r.cluster]) ** 2).sum(), abs=1e-6)
+            values = []
+            for i in members:
+                a = apart[i, members].sum() / max(len(members) - 1, 1)
+                b = min(apart[i, labels == c].mean() for c in range(k) if c != r.cluster)
+                values.append((b - a) / max(a, b) if len(members) > 1 else 0.0)
+            assert r.silhouette == pytest.approx(np.mean(values), abs=1e-6)
+
+
+def test_more_segments_than_distinct_customers_are_left_out(spark):
+    points = [(float(n % 3), 0.0, 0.0, 0.0) for n in range(9)]
+    rows = segments.rate_clusterings(_z_rows(spark, points)).collect()
+    assert {r.k for r in rows} == {2, 3} and all(r.within_ss == 0 and r.silhouette == 1 for r in rows if r.k == 3)
+    assert segments.rate_clusterings(_z_rows(spark, points[:1])).count() == 0
+
+
+def test_a_fit_that_starts_on_a_sample_ends_on_all_customers(spark, monkeypatch):
+    import random
+    rng = random.Random(1)
+    monkeypatch.setattr(segments, "START_SAMPLE", 60)
+    z = _z_rows(spark, [tuple(rng.gauss(4 * (n % 4), 1) for _ in range(4)) for n in range(400)])
+    _check_partition(segments.assign_clusters(z, segments.fit_kmeans(z)).collect())

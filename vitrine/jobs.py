@@ -15,10 +15,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (dates, delivery, facts, features, loyalty, payments, prices, promises, quality, reviews, rfm,
+from vitrine.operators import (dates, delivery, facts, features, gazetteer, loyalty, payments, prices, promises, quality, reviews, rfm,
                                segments, timestamps)
 from vitrine.operators import orders as order_ops
-from vitrine.plans import backfill, checks, incremental, reports, scoring
+from vitrine.plans import backfill, checks, incremental, periods, reports, scoring
 from vitrine.plans import overview as overview_plan
 from vitrine.plans import publish as publish_plan
 from vitrine.schemas import TABLES
@@ -415,3 +415,29 @@ def rfm_scores(spark: SparkSession, folder: str, start_date=None, end_date=None)
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of first purchase, the customers who bought again in each later month and what they spent."""
     return loyalty.cohort_retention(rfm.rfm_customer_month(read_table(spark, folder, "merged_data")))
+
+
+def segment_count_scan(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """The range's customers in two to ten segments, each clustering rated, to choose the number of segments."""
+    rows = reports.rows_in_range(read_table(spark, folder, "merged_data"), _range(spark, folder, start_date, end_date))
+    return segments.rate_clusterings(features.prepare_features(materialize(features.customer_features(rows))))
+
+
+def city_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per real city, whatever its spelling: orders, delivery time and coordinates."""
+    return gazetteer.city_gazetteer(read_table(spark, folder, "geo_orders").drop("row_seq"))
+
+
+# --- two periods ---------------------------------------------------------------------
+
+def overview_change(spark: SparkSession, folder: str, start_date=None, end_date=None, previous_start=None, previous_end=None) -> DataFrame:
+    """The overview's figures of one purchase period beside those of another; by default the last two months."""
+    tables = [read_table(spark, folder, name) for name in ("orders_merged", "sales_reviews", "product_reviews", "geo_orders")]
+    return periods.overview_change(*tables, periods.resolve_periods(
+        tables[0], periods.MONTH, (start_date, end_date), (previous_start, previous_end)))
+
+
+def segment_migration(spark: SparkSession, folder: str, start_date=None, end_date=None, previous_start=None, previous_end=None) -> DataFrame:
+    """How customers moved between segments from one purchase period to another; by default the last two years."""
+    both = periods.resolve_periods(read_table(spark, folder, "orders_merged"), periods.YEAR, (start_date, end_date), (previous_start, previous_end))
+    return periods.segment_migration(read_table(spark, folder, "merged_data"), both, _store(spark, "model_segment_migration", folder))
