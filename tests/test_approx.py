@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 
 import pytest
 
@@ -10,6 +11,15 @@ from tests.conftest import data_dir
 from tests.reference import duck_rows
 from vitrine import jobs
 from vitrine.operators import rfm
+from vitrine.operators.delivery import approx_city_delivery_quantiles
+
+
+def _whole_rank_ok(values: list[float], got: float, target: float) -> bool:
+    """``got`` has a rank within one percent of ``target``, or the whole rank nearest to it where none is that close."""
+    ordered, n = sorted(values), len(values)
+    nearest = min(abs(rank - target) for rank in range(1, n + 1))
+    ranks = range(bisect.bisect_left(ordered, got) + 1, bisect.bisect_right(ordered, got) + 1)
+    return any(abs(rank - target) <= max(0.01 * n, nearest) + 1e-9 for rank in ranks)
 
 
 def _rank_ok(values: list[float], got: float, target: float, slack: float) -> bool:
@@ -22,7 +32,18 @@ def _rank_ok(values: list[float], got: float, target: float, slack: float) -> bo
     return lo + 1 - slack <= target <= hi + slack or abs(lo + 1 - target) <= slack or abs(hi - target) <= slack
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_small_cities_get_the_nearest_whole_rank(spark):
+    start = dt.datetime(2023, 1, 1)
+    rows = [(f"city {n}", start, start + dt.timedelta(hours=k * k)) for n in range(1, 125) for k in range(1, n + 1)]
+    table = spark.createDataFrame(rows, "geolocation_city string, order_purchase_timestamp timestamp_ntz, order_delivered_customer_date timestamp_ntz")
+    found = approx_city_delivery_quantiles(table).collect()
+    assert len(found) == 124
+    for r in found:
+        values = [float(k * k) for k in range(1, r.deliveries + 1)]
+        assert _whole_rank_ok(values, r.p50_hours, 0.5 * len(values)) and _whole_rank_ok(values, r.p90_hours, 0.9 * len(values)), r
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_city_quantiles_within_rank_error(spark, scale):
     folder = data_dir(scale)
     _, rows = duck_rows(folder, """
@@ -43,9 +64,8 @@ def test_city_quantiles_within_rank_error(spark, scale):
             assert r["p50_hours"] is None and r["p90_hours"] is None
             continue
         n = len(vals)
-        # ranks are whole numbers: allow the nearest rank besides the stated error
-        assert _rank_ok(vals, r["p50_hours"], 0.5 * n, 0.01 * n + 1), city
-        assert _rank_ok(vals, r["p90_hours"], 0.9 * n, 0.01 * n + 1), city
+        assert _whole_rank_ok(vals, r["p50_hours"], 0.5 * n), city
+        assert _whole_rank_ok(vals, r["p90_hours"], 0.9 * n), city
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

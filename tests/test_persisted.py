@@ -84,21 +84,48 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_upsert_takes_new_days_and_late_rows_and_rereads_nothing_else(spark, tables, tmp_path):
+def test_upsert_takes_new_days_and_late_rows_and_rewrites_nothing_twice(spark, tables, tmp_path):
     store = str(tmp_path / "features")
     merged = tables["merged_data"]
     rows = incremental.batch_day(merged)
+    late = F.col("order_id").startswith("a")  # rows of applied days that arrive with a later run
     middle = rows.select(F.percentile_approx(F.unix_date("_batch"), 0.5)).first()[0]
-    # the first half without some late orders, and all rows without a purchase time
-    late = F.pmod(F.xxhash64("order_id"), F.lit(7)) == 0
     part = rows.where("_batch is null or unix_date(_batch) <= %d" % middle).where(~late).drop("_batch", "_purchase_ts")
     assert _rows(incremental.customer_features_upsert(spark, part, store)) == _rows(features.customer_features(part))
-    before = _snapshot(store + "/batches")
+    before = _snapshot(store)
     incremental.customer_features_upsert(spark, part, store)
-    assert _snapshot(store + "/batches") == before
+    assert _snapshot(store) == before
     assert _rows(incremental.customer_features_upsert(spark, merged, store)) == _rows(features.customer_features(merged))
 
 
+PURCHASES = "customer_unique_id string, order_id string, order_purchase_timestamp string, price double, review_score double"
+
+
+def test_each_daily_batch_leaves_the_right_customer_table(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "features")
+    rows = [("ann", "a", "2023-01-01 10:00:00", 5.0, 4.0), ("ann", "b", "2023-01-02 10:00:00", 7.0, None), ("bob", "c", "2023-01-02 11:00:00", None, 1.0),
+            ("ann", "d", None, 1.5, 3.0), (None, "e", "2023-01-02 11:00:00", 9.0, 1.0), ("eve", None, "2023-01-03 11:00:00", float("nan"), None)]
+
+    def apply(rows):
+        table = spark.createDataFrame(rows, PURCHASES)
+        found = incremental.customer_features_upsert(spark, table, store)
+        assert _rows(found) == _rows(features.customer_features(table))
+
+    for day in ("2023-01-01", "2023-01-02", "2023-01-03", "9"):
+        apply([row for row in rows if (row[2] or "5") <= day + "~"])
+    moved = [("ann", "b", "2023-01-01 10:00:00", 7.0, None) if row[1] == "b" else row for row in rows]  # one purchase date corrected
+    write = incremental.manifest.write
+    monkeypatch.setattr(incremental.manifest, "write", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        apply(moved)  # stopped after its tables, before its marker
+    monkeypatch.setattr(incremental.manifest, "write", write)
+    apply(moved)
+    apply([row for row in moved if row[0] != "bob"])  # a customer's only row withdrawn
+    apply([])
+    apply(rows)
+
+
+
 def test_rfm_partitions_follow_the_as_of_back_and_forth(spark, tables, tmp_path):
     merged, store = tables["merged_data"], str(tmp_path / "rfm_back")
     from vitrine.operators.rfm import rfm_customer_month

@@ -295,7 +295,7 @@ def timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- persisted results ---------------------------------------------------------
 
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def _store(spark: SparkSession, kind: str, folder: str) -> str:

@@ -107,21 +107,31 @@ def city_delivery_daily(geo_orders: DataFrame) -> DataFrame:
     return delivery_metrics(rows, "day", coordinates=False).select("day", CITY, "delivery_time", "total_orders")
 
 
+# Quantiles read from each city's sketch, in steps of half a percent.
+SKETCH_STEPS = 200
+
+
 def approx_city_delivery_quantiles(geo_orders: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per city, approximate median and 90th percentile of delivery hours.
 
-    Quantile sketches merge map-side, so a hot city is summarised in pieces;
-    the rank error is at most ``deliveries / accuracy`` (a tenth of the 1%
-    a dashboard needs), which keeps each city's sketch small when there are
-    many cities.
+    Quantile sketches merge map-side, so a hot city is summarised in pieces and
+    its rank error is at most ``deliveries / accuracy`` and one.  A city with few
+    deliveries gets the value at the whole rank nearest to the quantile.
     """
     hours = F.col(_MICROS) / F.lit(float(MICROS_PER_HOUR))
+    n = F.col("deliveries")
+
+    def value(quantile: float) -> F.Column:
+        rank = F.greatest(F.round(quantile * n), F.lit(1))
+        step = F.when(n > SKETCH_STEPS // 2, round(quantile * SKETCH_STEPS)).otherwise(F.ceil((rank - 0.5) / n * SKETCH_STEPS))
+        return F.when(n > 0, F.get("_sketch", step.cast("int") - 1))
+
     return (
         _with_delivery_micros(known_city(geo_orders))
         .groupBy(CITY)
         .agg(F.count(F.col(_MICROS)).alias("deliveries"),
-             F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"))
-        .select(CITY, "deliveries", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+             F.percentile_approx(hours, [k / SKETCH_STEPS for k in range(1, SKETCH_STEPS + 1)], accuracy).alias("_sketch"))
+        .select(CITY, "deliveries", value(0.5).alias("p50_hours"), value(0.9).alias("p90_hours"))
     )
 
 

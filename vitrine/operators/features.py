@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import exact_mean, exact_sum
+from vitrine.functions.numeric import coerce_numeric
 from vitrine.operators.selection import exact_medians
 
 CUSTOMER = "customer_unique_id"
@@ -32,7 +33,7 @@ Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 
 
 def _spend_aggs():
-    return [F.count("order_id").alias("transaction_count"), F.count("price").alias("unique_product_count"),
+    return [F.count("order_id").alias("transaction_count"), F.count(coerce_numeric(F.col("price"))).alias("unique_product_count"),
             exact_mean(F.col("price")).alias("avg_order_value"), exact_sum(F.col("price")).alias("total_spending")]
 
 

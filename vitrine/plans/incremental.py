@@ -1,8 +1,8 @@
 """Incrementally maintained tables: customer features from daily batches and RFM by month.
 
-Customer features are kept as additive sums per day and customer (row and
-priced counts, exact price and score sums), one partition per daily batch, and
-the features are derived by adding them up.
+Customer features are kept as one table of additive sums per customer (rows,
+priced rows, exact price and score sums).  The same sums are kept for every
+applied daily batch, so a batch that changed or vanished can be taken back out.
 
 The customer-month RFM table is stored partitioned by month.  A cheap pass
 fingerprints each month's input rows; only months whose fingerprint (or the
@@ -13,6 +13,7 @@ exactly those partitions.
 from __future__ import annotations
 
 import datetime as _dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from vitrine.session import path_exists
 
 STATE_SUM = "decimal(38,6)"
 NULL_BATCH = "none"
-STATE_SCHEMA = (f"{CUSTOMER} string, rows bigint, priced bigint, price_sum {STATE_SUM}, scored bigint, score_sum {STATE_SUM}, "
-                "has_review boolean, _batch string")
+COUNTS, SUMS = ("seen", "rows", "priced", "scored"), ("price_sum", "score_sum")
+STATE_SCHEMA = f"{CUSTOMER} string, " + ", ".join([f"{c} bigint" for c in COUNTS] + [f"{c} {STATE_SUM}" for c in SUMS])
 
 
 # --- customer features from daily batches ---------------------------------------
@@ -39,57 +40,74 @@ def batch_day(merged: DataFrame) -> DataFrame:
     return rfm.with_purchase_time(merged).withColumn("_batch", F.col("_purchase_ts").cast("date"))
 
 
-def _partials(rows: DataFrame, *keys: str) -> DataFrame:
-    """Additive per-customer (and per ``keys``) state of a set of rows."""
-    has_review = "review_score" in rows.columns
+def _sums(rows: DataFrame) -> DataFrame:
+    """Additive state of every customer in each batch of ``rows``."""
     price = coerce_numeric(F.col("price"))
-    score = F.col("review_score") if has_review else F.lit(None).cast("double")
-    return rows.where(F.col(CUSTOMER).isNotNull()).groupBy(*keys, CUSTOMER).agg(
-        F.count("order_id").alias("rows"), F.count(price).alias("priced"),
-        F.sum(price.cast(MONEY_TYPE)).cast(STATE_SUM).alias("price_sum"),
-        F.count(score).alias("scored"), F.sum(score.cast(MONEY_TYPE)).cast(STATE_SUM).alias("score_sum"),
-        F.lit(has_review).alias("has_review"))
+    score = coerce_numeric(F.col("review_score")) if "review_score" in rows.columns else F.lit(None).cast("double")
+    exact = lambda value: F.coalesce(F.sum(value.cast(MONEY_TYPE)), F.lit(0)).cast(STATE_SUM)
+    return rows.groupBy("_batch", CUSTOMER).agg(
+        F.count(F.lit(1)).alias("seen"), F.count("order_id").alias("rows"), F.count(price).alias("priced"), F.count(score).alias("scored"),
+        exact(price).alias("price_sum"), exact(score).alias("score_sum"))
 
 
-def _combine(partials: DataFrame) -> DataFrame:
-    """Sum per-day partial states into one state per customer."""
-    return partials.groupBy(CUSTOMER).agg(
-        F.sum("rows").alias("rows"), F.sum("priced").alias("priced"),
-        F.sum("price_sum").cast(STATE_SUM).alias("price_sum"), F.sum("scored").alias("scored"),
-        F.sum("score_sum").cast(STATE_SUM).alias("score_sum"), F.bool_or("has_review").alias("has_review"))
-
-
-def features_from_state(state: DataFrame) -> DataFrame:
+def features_from_state(state: DataFrame, has_review: bool) -> DataFrame:
     """Customer features (as :func:`vitrine.operators.features.customer_features`) from the state."""
+    mean = lambda total, count: F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count))
     return state.select(
         CUSTOMER, F.col("rows").alias("transaction_count"), F.col("priced").alias("unique_product_count"),
-        F.when(F.col("priced") > 0, F.col("price_sum").cast("double") / F.col("priced")).alias("avg_order_value"),
-        F.coalesce(F.col("price_sum").cast("double"), F.lit(0.0)).alias("total_spending"),
-        F.when(~F.col("has_review"), F.lit(0.0))
-        .when(F.col("scored") > 0, F.col("score_sum").cast("double") / F.col("scored")).alias("avg_review_score"))
+        mean("price_sum", "priced").alias("avg_order_value"), F.col("price_sum").cast("double").alias("total_spending"),
+        (mean("score_sum", "scored") if has_review else F.lit(0.0)).alias("avg_review_score"))
 
 
 def customer_features_upsert(spark: SparkSession, merged: DataFrame, store: str) -> DataFrame:
-    """Apply every new or changed daily batch of ``merged`` to the store and return the features of all batches.
+    """Bring the stored customer table up to date with the daily batches of ``merged`` and return its features.
 
     A batch is the rows of one purchase date, or those without a purchase time.
-    Only batches whose rows differ from those stored are aggregated, and each
-    replaces its own partition, so late rows count, repeated runs change
-    nothing, and a stopped run is finished by the next one.  Batches that
-    ``merged`` no longer holds stay.
+    New batches are added to the customers' sums.  One whose rows changed adds
+    its new sums less those it had before, and one that ``merged`` no longer
+    holds is taken out; customers without rows go.  A run reads the rows of
+    new and changed batches only, beside one pass that finds them.
+
+    A run writes its tables to new folders and then one marker that names them
+    and the batches they hold.  A stopped run leaves no marker and counts for
+    nothing; a repeated one finds nothing to do.  Folders of earlier runs stay.
     """
+    has_review = "review_score" in merged.columns
     used = [c for c in (CUSTOMER, "order_id", "price", "review_score") if c in merged.columns]
-    rows = batch_day(merged).withColumn("_batch", F.coalesce(F.col("_batch").cast("string"), F.lit(NULL_BATCH)))
-
-    def write(batches: list[str]) -> None:
-        (_partials(rows.where(F.col("_batch").isin(batches)), "_batch").hint("rebalance", "_batch")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(f"{store}/batches"))
-
-    current = manifest.fingerprints(rows.where(F.col(CUSTOMER).isNotNull()), F.col("_batch"), used)
-    manifest.update(spark, f"{store}/_manifest", current, write)
-    if not path_exists(spark, f"{store}/batches"):
-        return features_from_state(_combine(_partials(rows.where(F.lit(False)), "_batch")))
-    return features_from_state(_combine(spark.read.schema(STATE_SCHEMA).parquet(f"{store}/batches")))
+    rows = batch_day(merged).where(F.col(CUSTOMER).isNotNull()).select(
+        *used, F.coalesce(F.col("_batch").cast("string"), F.lit(NULL_BATCH)).alias("_batch"))
+    current = manifest.fingerprints(rows, F.col("_batch"), used)
+    applied = manifest.read(spark, f"{store}/_manifest")  # batch -> fingerprint@run; the customer table's run under ""
+    latest = applied.pop("", None)
+    held = {batch: mark.split("@") for batch, mark in applied.items()}
+    stale = sorted(batch for batch, mark in current.items() if batch not in held or held[batch][0] != mark)
+    gone = [(run, batch) for batch, (_, run) in held.items() if batch in stale or batch not in current]
+    if stale or gone or latest is None:
+        run = uuid4().hex
+        (_sums(rows.where(F.col("_batch").isin(stale)) if held else rows).withColumn("run", F.lit(run))
+         .write.parquet(f"{store}/batches/{run}"))
+        changes = _stored_batches(spark, store, [run])
+        if gone:
+            old = _stored_batches(spark, store, sorted({own for own, _ in gone})).where(F.concat_ws("@", "run", "_batch").isin(
+                ["@".join(pair) for pair in gone]))
+            changes = changes.unionByName(old.select(CUSTOMER, "_batch", "run", *((-F.col(c)).cast(old.schema[c].dataType).alias(c) for c in COUNTS + SUMS)))
+        changes = changes.select(CUSTOMER, *COUNTS, *SUMS)
+        if latest is not None:
+            changes = changes.unionByName(_stored_customers(spark, store, latest))
+        (changes.groupBy(CUSTOMER).agg(*(F.sum(c).cast("bigint").alias(c) for c in COUNTS), *(F.sum(c).cast(STATE_SUM).alias(c) for c in SUMS))
+         .where("seen > 0").write.parquet(f"{store}/customers/{run}"))
+        kept = {batch: applied[batch] for batch in held if batch in current and batch not in stale}
+        manifest.write(spark, f"{store}/_manifest", kept | {batch: f"{current[batch]}@{run}" for batch in stale} | {"": run})
+        latest = run
+    return features_from_state(_stored_customers(spark, store, latest), has_review)
+
+
+def _stored_batches(spark: SparkSession, store: str, runs: list[str]) -> DataFrame:
+    return spark.read.schema(f"_batch string, {STATE_SCHEMA}, run string").parquet(*(f"{store}/batches/{run}" for run in runs))
+
+
+def _stored_customers(spark: SparkSession, store: str, run: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{store}/customers/{run}")
 
 
 # --- customer-month RFM by month partition --------------------------------------
