@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer document is worked on by itself.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # ASCII white space (tab to carriage return, and space), and A-Z in lower case.
 _SPACE = np.zeros(256, bool)

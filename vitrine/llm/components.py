@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitrine.llm.storage import store
+from vitrine.llm.storage import release, store
 
 
 def _star(edges: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def components(edges: DataFrame) -> DataFrame:
         following = store(_step(current).observe(
             seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")))
         after = (seen.get["n"], seen.get["h"])
+        release(current)
         current = following
         if after == before or not after[0]:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

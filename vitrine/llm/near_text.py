@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.arrow import WordReader, mix, slices
 from vitrine.llm.components import components, forest
-from vitrine.llm.storage import store
+from vitrine.llm.storage import release, store
 
 #: Signature: BANDS bands of ROWS minimums each.
 BANDS, ROWS = 24, 4
@@ -141,8 +141,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, words:
                 keep.append(100 * common >= similarity_percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return store(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text")
-                 .mapInArrow(run, "a bigint, b bigint"))
+    found = store(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text")
+                  .mapInArrow(run, "a bigint, b bigint"))
+    release(pairs, texts)
+    return found
 
 
 def _alike(sets: list[np.ndarray], similarity_percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,8 +193,10 @@ def linked_within_buckets(members: DataFrame, docs: DataFrame, similarity_percen
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     dealt = members.join(parts, "bucket").select("bucket", "doc_id", own.alias("own"), F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
-    return store(dealt.join(sets, "doc_id").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-                 .applyInArrow(compare, "a bigint, b bigint").distinct())
+    found = store(dealt.join(sets, "doc_id").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                  .applyInArrow(compare, "a bigint, b bigint").distinct())
+    release(members, sets)
+    return found
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -202,8 +206,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest doc_id reachable over links, itself included) and ``kept``
     (it is its group's smallest).  Documents with equal sets are one node.  Each
-    bucket's members are first compared with its first one; only buckets that
-    this leaves in several groups are then compared in full.  ``miss`` is
+    bucket's members are first compared with its first one; where this leaves
+    the others in several groups, they are then compared in full.  ``miss`` is
     the probability at which a candidate pair is given up unseen; all others
     are confirmed on their full sets.
 
@@ -218,22 +222,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity_percent: int = 8
     # the class's own row: rows that repeat its doc_id give the same node
     nodes = store(linkable.join(classes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
                   .dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"))
+    listed = store(sketches.select("doc_id", "n_shingles", "digest"))
+    release(sketches)
     members = nodes.select(F.explode("bands").alias("bucket"), "doc_id")
     first = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = store(members.join(first, "bucket").select("bucket", "doc_id", "first"))
     near = buckets.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = confirmed(plausible(near, nodes, similarity_percent / 100, miss), docs, similarity_percent, words)
 
+    release(nodes)
+
     groups = components(found)
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    placed = buckets.where("first < doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     split = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     more = linked_within_buckets(placed.join(split, "bucket", "left_semi").select("bucket", "doc_id"), docs, similarity_percent, words)
+    release(buckets)
     groups = components(found.unionByName(more))
 
     answer = classes.join(groups, classes["node"] == groups["node"], "left").select(
         "digest", F.coalesce("component", classes["node"]).alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return (sketches.select("doc_id", "n_shingles", "digest").join(answer, "digest", "left")
+    return (listed.join(answer, "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrow import WordReader, Words, mix, slices, text_bytes
-from vitrine.llm.storage import store
+from vitrine.llm.storage import release, store
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,7 +48,7 @@ def anchors(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     found = names(words.hashes, short)
     least = np.where(whole(words, n), _over(np.minimum, found, span), 0)
     if not len(least):
-        return np.zeros(0, np.int64), found[:0]
+        return np.zeros(0, np.int64), found
     edge = np.zeros(span - 1, np.uint64)
     places = np.flatnonzero(_over(np.maximum, np.concatenate([edge, least, edge]), span) == found)
     return places, found[places]
@@ -82,12 +82,13 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
         span = min_words - max(min_words // 3, 1) + 1
         for batch in slices(batches, "text"):
             words = reader.read(batch["text"])
-            known = np.zeros(len(words.hashes) + 1, np.int64)
+            short = names(words.hashes, min_words - span + 1)
             counts = batch["places"].value_lengths().to_numpy(zero_copy_only=False)
-            known[batch["places"].flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts) + 1] = 1
-            known = np.cumsum(known)
-            around = known[span:] - known[:-span]
-            places = np.flatnonzero(whole(words, min_words) & (around[:len(words.hashes) - min_words + 1] > 0))
+            again = batch["places"].flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts)
+            known = np.full(len(short), np.iinfo(np.uint64).max)
+            known[again] = short[again]
+            # a passage that occurs again has its least name there too
+            places = np.flatnonzero(whole(words, min_words) & (_over(np.minimum, known, span) == _over(np.minimum, short, span)))
             yield rows(batch, words, places, names(words.hashes, min_words)[places],
                        start=words.starts[places], end=words.ends[places + min_words - 1])
 
@@ -96,11 +97,14 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     near = found.join(again, "name", "left_semi").groupBy("doc_id", "version").agg(F.collect_list("place").alias("places"))
     passages = store(docs.join(near, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(
         find_passages, f"{keys}, start int, end int"))
+    release(found, again)
     first = store(passages.groupBy("name").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where(
         "n > 1").select("name", "first"))
     apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("version") != F.col("first.version")) | (
         F.col("place") >= F.col("first.place") + min_words)
-    return passages.join(first, "name").where(apart).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = store(passages.join(first, "name").where(apart).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    release(passages, first)
+    return spans
 
 
 def cut(text: str | None, gone: list[int] | None, spans: list | None) -> tuple[str, int] | None:

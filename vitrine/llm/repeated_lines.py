@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import passages
-from vitrine.llm.storage import store
+from vitrine.llm.storage import release, store
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,6 +50,7 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     suffixes = store(runs.withColumns({"needed": needed, "left": left}).select(
         "doc_id", "version", "run", "place", "line", F.col("name").alias("rank"),
         F.when(F.col("needed") <= F.col("left"), F.col("needed")).alias("n")))
+    release(lines)
     longest = suffixes.agg(F.max("n")).first()[0] or 0
 
     copies, length = None, 1
@@ -57,20 +58,23 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
         last = F.get(F.collect_list("rank").over(ahead), F.col("n") - length)
         here = suffixes.withColumn("last", last).where(F.col("n").between(length, 2 * length - 1))
         first = here.groupBy("n", "rank", "last").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("c"))
-        later = here.join(first.where("c > 1"), ["n", "rank", "last"]).where(
-            F.struct("doc_id", "version", "place") > F.col("first")).select("doc_id", "version", "run", "place", "n")
+        later = store(here.join(first.where("c > 1"), ["n", "rank", "last"]).where(
+            F.struct("doc_id", "version", "place") > F.col("first")).select("doc_id", "version", "run", "place", "n"))
         copies = later if copies is None else copies.unionByName(later)
         length *= 2
         if length <= longest:
             pairs = suffixes.withColumn("beyond", F.coalesce(F.lead("rank", length // 2).over(run), F.lit(-2**63)))
             ranks = _ranks(pairs.select("rank", "beyond"))
-            suffixes = store(pairs.join(ranks, ["rank", "beyond"]).drop("rank", "beyond").withColumnRenamed("longer", "rank"))
+            shorter, suffixes = suffixes, store(pairs.join(ranks, ["rank", "beyond"]).drop("rank", "beyond").withColumnRenamed("longer", "rank"))
+            release(shorter, ranks)
     if copies is None:
         return suffixes.select("doc_id", "version", F.array("line").alias("gone")).where("false")
     marked = suffixes.select("doc_id", "version", "run", "place", "line").join(
-        store(copies), ["doc_id", "version", "run", "place"], "left")
+        copies, ["doc_id", "version", "run", "place"], "left")
     reach = F.max(F.col("place") + F.col("n")).over(run.rowsBetween(Window.unboundedPreceding, 0))
-    return marked.withColumn("reach", reach).where("reach > place").groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone"))
+    gone = store(marked.withColumn("reach", reach).where("reach > place").groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone")))
+    release(suffixes)
+    return gone
 
 
 def remove_repeated(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from vitrine.session import work_path
+from vitrine.session import remove_own, work_path
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -17,4 +17,17 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = work_path(df.sparkSession, "llm", uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.stored_in = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables made by :func:`store` that no unfinished result reads any more.
+
+    Spark deletes the shuffle files of finished work only once its driver has
+    collected the objects that stand for them, so that is asked for too.
+    """
+    for table in tables:
+        remove_own(table.sparkSession, table.stored_in)
+    tables[0].sparkSession.sparkContext._jvm.System.gc()
