@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import language, near_text, packing, personal, repeated_lines
 from vitrine.llm.jobs import tokenizer_file
-from vitrine.llm.storage import store
+from vitrine.llm.storage import release, store
 
 
 def with_text(docs: DataFrame, text: DataFrame) -> DataFrame:
@@ -23,12 +23,13 @@ def with_text(docs: DataFrame, text: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and those without a letter."""
+    """Name the language of documents that lack one; drop those in no language: null texts and those without a letter."""
     automata = language.learn(docs)
     if not automata:
         return docs.where(language.lettered(F.col("text")))
     found = language.identify(docs, automata, *(F.col(c) for c in docs.columns))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    named = F.coalesce("lang", "lang_pred").alias("lang")
+    return found.where("lang_pred <> 'und'").select(*(named if c == "lang" else c for c in docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +67,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``sf_dir``, each to the stored result of the one before."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    before = None
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
+        if before is not None:
+            release(before)
+        before = docs
     return docs
