@@ -128,7 +128,7 @@ def plausible(pairs: DataFrame, sketches: DataFrame, similarity: float, miss: fl
 def confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, words: int) -> DataFrame:
     """Pairs whose whole shingle sets reach the similarity, compared exactly."""
     pairs = store(pairs.distinct())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())  # stored: Spark knows its size and moves no text for few ids
     texts = store(docs.join(ids, "doc_id", "left_semi"))
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
 
@@ -143,7 +143,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity_percent: int, words:
 
     found = store(pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text")
                   .mapInArrow(run, "a bigint, b bigint"))
-    release(pairs, texts)
+    release(pairs, ids, texts)
     return found
 
 
@@ -188,14 +188,15 @@ def linked_within_buckets(members: DataFrame, docs: DataFrame, similarity_percen
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
     members = store(members)
-    sets = store(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, shingles binary"))
+    ids = store(members.select("doc_id").distinct())
+    sets = store(docs.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, shingles binary"))
     parts = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     dealt = members.join(parts, "bucket").select("bucket", "doc_id", own.alias("own"), F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
     found = store(dealt.join(sets, "doc_id").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
                   .applyInArrow(compare, "a bigint, b bigint").distinct())
-    release(members, sets)
+    release(members, ids, sets)
     return found
 
 
