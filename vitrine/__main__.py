@@ -6,7 +6,8 @@
 JOB is a function of :mod:`vitrine.jobs` (for example ``overview_report``),
 FOLDER holds the five exports as ``<table>.parquet``.  Jobs over a range of
 purchases take ``--start`` and ``--end``, comparisons of two periods also
-``--previous-start`` and ``--previous-end``, RFM jobs ``--as-of``.  With ``--out`` the
+``--previous-start`` and ``--previous-end``, RFM jobs ``--as-of``.
+``overview_refresh`` reads CSV exports and takes ``--first-month`` and ``--last-month``.  With ``--out`` the
 result is written as Parquet (replacing an earlier result at that path);
 otherwise its first rows are printed.
 """
@@ -38,13 +39,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--end", dest="end_date", help="last purchase time; a date means its midnight (default: the latest date)")
     parser.add_argument("--previous-start", help="first purchase time of the period to compare with")
     parser.add_argument("--previous-end", help="last purchase time of the period to compare with")
+    parser.add_argument("--first-month", help="first month to refresh, like 2023-05 (default: that of the earliest purchase)")
+    parser.add_argument("--last-month", help="last month to refresh (default: that of the latest purchase)")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="instant from which recency counts (default: today's midnight)")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--master", help="Spark master URL (default: the environment's)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    given = {name: value for name in ("start_date", "end_date", "previous_start", "previous_end", "as_of") if (value := getattr(args, name)) is not None}
+    given = {name: value for name in ("start_date", "end_date", "previous_start", "previous_end", "first_month", "last_month",
+                                                  "as_of") if (value := getattr(args, name)) is not None}
     unknown = sorted(given.keys() - inspect.signature(job).parameters.keys())
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(unknown)}")

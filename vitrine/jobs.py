@@ -15,14 +15,15 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (dates, delivery, facts, features, gazetteer, loyalty, payments, prices, promises, quality, reviews, rfm,
-                               segments, timestamps)
+from vitrine.operators import (conflicts, dates, delivery, facts, features, gazetteer, loyalty, payments, prices, promises, quality,
+                               reviews, rfm, segments, tiles, timestamps, words)
 from vitrine.operators import orders as order_ops
-from vitrine.plans import backfill, checks, incremental, periods, reports, scoring
+from vitrine.plans import backfill, checks, incremental, periods, refresh, reports, scoring
 from vitrine.plans import overview as overview_plan
 from vitrine.plans import publish as publish_plan
 from vitrine.schemas import TABLES
 from vitrine.session import materialize, work_path
+from vitrine.sources import csv_exports
 from vitrine.sources.tables import read_table
 
 
@@ -441,3 +442,38 @@ def segment_migration(spark: SparkSession, folder: str, start_date=None, end_dat
     """How customers moved between segments from one purchase period to another; by default the last two years."""
     both = periods.resolve_periods(read_table(spark, folder, "orders_merged"), periods.YEAR, (start_date, end_date), (previous_start, previous_end))
     return periods.segment_migration(read_table(spark, folder, "merged_data"), both, _store(spark, "model_segment_migration", folder))
+
+
+# --- maps, words and conflicts ---------------------------------------------------------
+
+def delivery_map(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Delivery times and location rows per map tile at every zoom level, for purchases in the range."""
+    return tiles.delivery_map(read_table(spark, folder, "geo_orders"), _range(spark, folder, start_date, end_date))
+
+
+def category_review_words(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Per product category, how reviews that use a word score against the category's other written reviews."""
+    return words.category_review_words(*(read_table(spark, folder, name) for name in ("sales_reviews", "product_reviews", "orders_merged")),
+                                       _range(spark, folder, start_date, end_date))
+
+
+def export_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order and field on which the five exports disagree."""
+    return conflicts.export_conflicts(_five_tables(spark, folder))
+
+
+OVERVIEW_EXPORTS = ("orders_merged", "sales_reviews", "product_reviews", "geo_orders")
+
+
+def overview_refresh(spark: SparkSession, folder: str, first_month=None, last_month=None) -> DataFrame:
+    """Refresh the stored monthly overviews from the CSV exports ``<folder>/<table>.csv``.
+
+    Months are given as a date or text like ``2023-05``; by default all months with purchases.
+    """
+    tables = csv_exports.load_csv_exports(spark, {name: f"{folder.rstrip('/')}/{name}.csv" for name in OVERVIEW_EXPORTS}, tables=OVERVIEW_EXPORTS)
+    tables = {name: materialize(table) for name, table in tables.items()}
+    bounds = dates.date_bounds(tables["orders_merged"]).first()
+    first, last = (_dt.date.fromisoformat(f"{given}"[:7] + "-01") if given else own and own.date()
+                   for given, own in ((first_month, bounds["min_date"]), (last_month, bounds["max_date"])))
+    store = _store(spark, "overview_refresh", folder)
+    return refresh.overview_refresh(spark, tables, store, first or _dt.date.max, last or _dt.date.min)

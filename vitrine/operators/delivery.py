@@ -34,8 +34,9 @@ def known_city(geo: DataFrame) -> DataFrame:
 
 def delivery_hours(geo_orders: DataFrame) -> DataFrame:
     """Per location row, signed fractional hours from purchase to delivery."""
+    position = [c for c in ("row_seq",) if c in geo_orders.columns]  # not every export has one
     return _with_delivery_micros(geo_orders).select(
-        "row_seq", "order_id", (F.col(_MICROS) / F.lit(float(MICROS_PER_HOUR))).alias("delivery_time"))
+        *position, "order_id", (F.col(_MICROS) / F.lit(float(MICROS_PER_HOUR))).alias("delivery_time"))
 
 
 def _first_coordinates(geo: DataFrame) -> list[F.Column]:
