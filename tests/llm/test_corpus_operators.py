@@ -72,6 +72,25 @@ def test_packing_keeps_every_id_once_with_little_padding(make_docs, sentence):
     assert packing.pack(make_docs([]), definition).count() == 0
 
 
+def test_long_white_space_has_the_ids_of_the_tokenizer_library(make_docs):
+    from tokenizers import Tokenizer
+    definition = vocabulary("byte_bpe_50k.json")
+    library, encoding = Tokenizer.from_str(definition.decode()), packing.byte_level_encoding(definition)
+    for space in (" " * 20_000, "\n" * 12_345, " \t\n" * 5_000, "\u3000 " * 6_000):
+        for text in (space, f"a{space}b", f"a.{space}<|endoftext|>{space}\n", f"{space}12 {space}'s", "x" + " " * 9_999 + "y"):
+            assert packing.encode(encoding, text) == library.encode(text, add_special_tokens=False).ids
+    pieces = packing.pack(make_docs([(1, "a" + " " * 5_000_000 + "b"), (1, "a"), (1, "a")]), definition, with_ids=False).collect()
+    assert len({row.sequence_id for row in pieces}) < len(pieces) and sum(row.length == 2 for row in pieces) >= 2
+
+
+@pytest.mark.parametrize("capacity", [1024, 1020, 37])
+def test_short_texts_fill_sequences_of_any_capacity(make_docs, sentence, capacity):
+    docs = make_docs([(k, sentence(k, 1 + k % 3)) for k in range(3_000)])
+    pieces = packing.pack(docs, vocabulary("byte_bpe_50k.json"), capacity).toPandas()
+    filled = pieces.groupby("sequence_id").length.sum()
+    assert filled.max() <= capacity and filled.sum() / (capacity * len(filled)) > 0.96
+
+
 def test_column_generation_meets_the_demand_exactly():
     sizes, demand = np.array([3, 5, 7, 11, 30]), np.array([40, 31, 0, 17, 9])
     found = packing.patterns(sizes[demand > 0], demand[demand > 0], 32)

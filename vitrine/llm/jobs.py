@@ -57,7 +57,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("found", lambda s: s["kind"].isin(*personal.KINDS))
     return found.select("doc_id", *(count(kind) for kind in personal.KINDS),
-                        F.sha2(personal.written(base), 256).alias("base_sha256"), personal.written(F.col("found")).alias("spans"))
+                        F.sha2(personal.written(base), 256).alias("base_sha256"), personal.written(F.col("found")).alias("spans"),
+                        (F.size("found") > 0).alias("has_personal_data"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

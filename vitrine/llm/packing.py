@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +22,19 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Id that closes each document.
 DOCUMENT_END = 0
-#: Lengths are rounded up to multiples of this in the linear program.
+# White space in runs of this length and more is encoded apart: splitting it by the pattern exhausts the stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+#: Lengths are rounded up to multiples of at most this in the linear program, and of less where pieces are short.
 GRAIN = 8
+#: Rounding is finer than this share of the mean length.
+FINENESS = 16
 #: The linear program ends once it is proven to be this close to its optimum.
 GAP = 5e-3
-#: Parts each length is split into for ranking, so that no length is ranked by one task.
+#: Knapsacks solved at most; any stage of the linear program is a valid packing.
+ROUNDS = 5_000
+#: Each length is ranked in parts of about this many pieces, at least in SPREAD parts.
+RANKED = 100_000
 SPREAD = 128
 
 
@@ -38,6 +47,19 @@ def byte_level_encoding(definition: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's ids; special tokens in it count as such."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1  # the last one belongs to the word that follows
+        ids += encoding.encode(text[done:run.start()], allowed_special="all", disallowed_special=())
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all", disallowed_special=())
+
+
 _ENCODINGS: dict[bytes, tiktoken.Encoding] = {}
 
 
@@ -49,11 +71,11 @@ def tokenized_pieces(docs: DataFrame, definition: bytes, capacity: int, with_ids
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shared.value not in _ENCODINGS:
             _ENCODINGS[shared.value] = byte_level_encoding(shared.value)
-        encode = _ENCODINGS[shared.value].encode
+        encoding = _ENCODINGS[shared.value]
         for batch in slices(batches, "text"):
             rows: list[tuple] = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array([*encode(text, allowed_special="all", disallowed_special=()), DOCUMENT_END], "<u4")
+                ids = np.array([*encode(encoding, text), DOCUMENT_END], "<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity].tobytes()
                     rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[:6 if with_ids else 5])
@@ -98,7 +120,7 @@ def patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple
     basis = np.diag((capacity // sizes).astype(float))
     inverse = np.diag(1 / np.diag(basis))
     amounts = inverse @ demand
-    while True:
+    for _ in range(ROUNDS):
         prices = inverse.sum(0)
         worth, pattern = best_pattern(np.maximum(prices, 0), sizes, capacity)
         if worth <= 1 + GAP:  # the optimum is at least the present amount divided by worth
@@ -149,13 +171,20 @@ def pack(docs: DataFrame, definition: bytes, capacity: int = 1024, with_ids: boo
     other columns are ignored.
     """
     spark = docs.sparkSession
-    pieces = store(tokenized_pieces(docs, definition, capacity, with_ids)
-                   .withColumn("size", F.ceil(F.col("length") / GRAIN)))
-    histogram = dict(pieces.groupBy("size").count().collect())
+    pieces = store(tokenized_pieces(docs, definition, capacity, with_ids))
+    lengths = pieces.groupBy("length").count().collect()
+    mean = sum(n * count for n, count in lengths) / max(sum(count for _, count in lengths), 1)
+    grain = max(1, min(GRAIN, int(mean) // FINENESS))
+    whole = capacity // grain  # a piece that fills a sequence takes all of it, whatever the rounding
+    histogram = {}
+    for length, count in lengths:
+        size = min(-(-length // grain), whole)
+        histogram[size] = histogram.get(size, 0) + count
+    pieces = pieces.withColumn("size", F.least(F.ceil(F.col("length") / grain), F.lit(whole)))
     sizes = np.array(sorted(histogram), int)
     demand = np.array([histogram[s] for s in sizes], int)
     rows, sequence, ranked = [], 0, np.zeros(len(sizes), int)
-    for pattern, times in patterns(sizes, demand, -(-capacity // GRAIN)) if len(sizes) else []:
+    for pattern, times in patterns(sizes, demand, whole) if len(sizes) else []:
         for k in np.flatnonzero(pattern):
             each = int(pattern[k])
             rows.append((int(sizes[k]), int(ranked[k]), int(ranked[k]) + each * times, each, sequence))
@@ -164,7 +193,7 @@ def pack(docs: DataFrame, definition: bytes, capacity: int = 1024, with_ids: boo
     # at most as many rows as sizes times patterns, whatever the number of documents
     plan = spark.createDataFrame(rows, "size bigint, low bigint, high bigint, each bigint, first bigint")
 
-    salted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD)))
+    salted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(SPREAD, max(histogram.values(), default=0) // RANKED))))
     parts = salted.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
     before = parts.select("size", "part", (F.sum("n").over(
         Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before"))
