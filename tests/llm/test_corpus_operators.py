@@ -131,9 +131,9 @@ def test_repeated_passages_equal_brute_force(spark):
         for k in range(len(words) - 7):
             at = first.setdefault(tuple(w[2] for w in words[k:k + 8]), (i, k))
             if at[0] != i or k >= at[1] + 8:
-                expected.add((i, words[k][0], words[k + 7][1]))
+                expected.update((i, at) for at in range(words[k][0], words[k + 7][1]))
     found = passages.repeated(spark.createDataFrame(docs, "doc_id bigint, version bigint, text string"), 8).collect()
-    assert len(expected) > 50 and {(r.doc_id, s.start, s.end) for r in found for s in r.spans} == expected
+    assert len(expected) > 50 and {(r.doc_id, at) for r in found for s in r.spans for at in range(s.start, s.end)} == expected
 
 
 def test_near_duplicate_documents_equal_brute_force(make_docs, sentence):

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -38,81 +39,114 @@ def whole(words: Words, n: int) -> np.ndarray:
     return np.arange(n, len(ends) + 1) <= ends[:max(len(ends) - n + 1, 0)]
 
 
-def anchors(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Few places, and names of the words there, such that equal passages of n words have an equal one.
+def _first_least(x: np.ndarray, n: int) -> np.ndarray:
+    """Where the least of each n neighbours is; of equal ones, the first."""
+    return _over(lambda a, b: np.where(x[b] < x[a], b, a), np.arange(len(x)), n)
 
-    A passage's anchor is the least name of n/3 words in a row within it.
+
+@dataclass
+class Windows:
+    """The passages of n words in a slice of documents, each with an anchor: the least name of n/3 words within it.
+
+    Equal passages have equal anchors at the same place, and neighbours mostly share one.
     """
-    short = max(n // 3, 1)
-    span = n - short + 1
-    found = names(words.hashes, short)
-    least = np.where(whole(words, n), _over(np.minimum, found, span), 0)
-    if not len(least):
-        return np.zeros(0, np.int64), found
-    edge = np.zeros(span - 1, np.uint64)
-    places = np.flatnonzero(_over(np.maximum, np.concatenate([edge, least, edge]), span) == found)
-    return places, found[places]
+
+    places: np.ndarray  # the passage's first word
+    at: np.ndarray  # the anchor's first word
+    anchors: np.ndarray
+    names: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, n: int) -> Windows:
+        short = max(n // 3, 1)
+        places = np.flatnonzero(whole(words, n))
+        if not len(places):
+            return cls(places, places, *np.zeros((2, 0), np.uint64))
+        least = names(words.hashes, short)
+        at = _first_least(least, n - short + 1)[places]
+        return cls(places, at, least[at], names(words.hashes, n)[places])
 
 
 def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     """Later copies of passages of ``min_words`` words: ``doc_id``, ``version`` and ``spans`` of bytes in the text.
 
     ``docs`` has ``doc_id``, ``version`` and ``text``, no null among them.  Words
-    are what stands between ASCII white space.  Only passages around an anchor
-    that occurs again are compared.  The first copy, by doc_id, stays; one that
-    overlaps it, as in a long run of one word, is no copy.
+    are what stands between ASCII white space.  The first copy, by doc_id, stays;
+    one that overlaps it, as in a long run of one word, is no copy.
+
+    Neighbouring passages with the same anchor are compared as one block.  All
+    passages of a block that occurred before are later copies.  Passages are
+    compared one by one only in the first copies of blocks that differ but share
+    an anchor, as around an edited word.
     """
-    keys = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint, place int, name bigint"
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint, place int"
 
-    def rows(batch: pa.RecordBatch, words: Words, places: np.ndarray, named: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-        owner = np.searchsorted(words.first, places, "right") - 1
-        columns = {"doc_id": batch["doc_id"].take(pa.array(owner)), "version": batch["version"].take(pa.array(owner)),
-                   "place": pa.array((places - words.first[owner]).astype(np.int32)), "name": pa.array(named.view(np.int64))}
+    def rows(batch: pa.RecordBatch, words: Words, first: np.ndarray, last: np.ndarray, **named: np.ndarray) -> pa.RecordBatch:
+        owner = np.searchsorted(words.first, first, "right") - 1
         begins = text_bytes(batch["text"])[1][owner]
-        return pa.RecordBatch.from_pydict(columns | {k: pa.array((v - begins).astype(np.int32)) for k, v in more.items()})
+        numbers = {"place": first - words.first[owner], "windows": last - first + 1,
+                   "start": words.starts[first] - begins, "end": words.ends[last + min_words - 1] - begins}
+        return pa.RecordBatch.from_pydict(
+            {"doc_id": batch["doc_id"].take(pa.array(owner)), "version": batch["version"].take(pa.array(owner))}
+            | {k: pa.array(v.astype(np.int32)) for k, v in numbers.items()} | {k: pa.array(v.view(np.int64)) for k, v in named.items()})
 
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold=False)
         for batch in slices(batches, "text"):
             words = reader.read(batch["text"])
-            yield rows(batch, words, *anchors(words, min_words))
+            found = Windows.of(words, min_words)
+            edges = np.flatnonzero(np.diff(found.at, prepend=-1, append=-1)) if len(found.at) else np.zeros(1, np.int64)
+            first, last = edges[:-1], edges[1:] - 1
+            block = mix(found.names[first] * _ODD + found.names[last]) + (last - first).astype(np.uint64)
+            yield rows(batch, words, found.places[first], found.places[last], anchor=found.anchors[first], name=block)
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold=False)
-        span = min_words - max(min_words // 3, 1) + 1
         for batch in slices(batches, "text"):
             words = reader.read(batch["text"])
-            short = names(words.hashes, min_words - span + 1)
-            counts = batch["places"].value_lengths().to_numpy(zero_copy_only=False)
-            again = batch["places"].flatten().to_numpy(zero_copy_only=False) + np.repeat(words.first[:-1], counts)
-            known = np.full(len(short), np.iinfo(np.uint64).max)
-            known[again] = short[again]
-            # a passage that occurs again has its least name there too
-            places = np.flatnonzero(whole(words, min_words) & (_over(np.minimum, known, span) == _over(np.minimum, short, span)))
-            yield rows(batch, words, places, names(words.hashes, min_words)[places],
-                       start=words.starts[places], end=words.ends[places + min_words - 1])
-
-    found = store(docs.select("doc_id", "version", "text").mapInArrow(find_anchors, keys))
-    again = store(found.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"))
-    near = found.join(again, "name", "left_semi").groupBy("doc_id", "version").agg(F.collect_list("place").alias("places"))
-    passages = store(docs.join(near, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(
-        find_passages, f"{keys}, start int, end int"))
+            found = Windows.of(words, min_words)
+            counts = batch["blocks"].value_lengths().to_numpy(zero_copy_only=False)
+            blocks = batch["blocks"].flatten()
+            first = blocks.field("place").to_numpy() + np.repeat(words.first[:-1], counts)
+            wanted = np.zeros(len(words.hashes) + 1, np.int64)
+            np.add.at(wanted, first, 1)
+            np.add.at(wanted, first + blocks.field("windows").to_numpy(), -1)
+            taken = np.cumsum(wanted)[found.places] > 0
+            places = found.places[taken]
+            yield rows(batch, words, places, places, anchor=found.anchors[taken], name=found.names[taken])
+
+    def with_first(found: DataFrame) -> DataFrame:
+        """``found`` with ``later``, whether a copy came before, and ``overlaps``, whether it reaches into this one."""
+        first = found.groupBy("anchor", "name").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+        same = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+        ahead = F.col("place") - F.col("first.place")
+        return found.join(first.where("n > 1").drop("n"), ["anchor", "name"], "left").withColumns({
+            "later": F.coalesce(~same | (ahead >= min_words), F.lit(False)),
+            "overlaps": F.coalesce(same & ahead.between(1, min_words - 1), F.lit(False))}).drop("first")
+
+    schema = f"{key}, windows int, start int, end int, anchor bigint, name bigint"
+    found = store(docs.select("doc_id", "version", "text").mapInArrow(find_blocks, schema))
+    again = store(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    near = store(found.join(again, "anchor", "left_semi"))
     release(found, again)
-    first = store(passages.groupBy("name").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("name", "first"))
-    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("version") != F.col("first.version")) | (
-        F.col("place") >= F.col("first.place") + min_words)
-    spans = store(passages.join(first, "name").where(apart).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    release(passages, first)
+    blocks = store(with_first(near))
+    release(near)
+    firsts = blocks.where("not later")
+    differ = firsts.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.max("overlaps").alias("overlaps")).where("a <> b or overlaps")
+    unsure = firsts.join(differ, "anchor", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "windows")).alias("blocks"))
+    passages = store(docs.join(unsure, ["doc_id", "version"]).select("doc_id", "version", "text", "blocks").mapInArrow(find_passages, schema))
+    copies = with_first(passages).unionByName(blocks).where("later")
+    spans = store(copies.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    release(passages, blocks)
     return spans
 
 
-def cut(text: str | None, gone: list[int] | None, spans: list | None) -> tuple[str, int] | None:
+def cut(text: str | None, gone: list[int] | None, spans: list | None, min_words: int) -> tuple[str, int] | None:
     """The text without the lines ``gone`` and the bytes in ``spans``, and how many lines went whole.
 
-    A span that touches one of the lines ``gone`` is left out: a passage's rest
-    beside whole lines goes only if it is long enough by itself.  What is left of
-    a line is joined by spaces; a line of which nothing is left goes.
+    Of a span that touches one of the lines ``gone``, what is beside them goes
+    only if it has ``min_words`` words by itself.  What is left of a line is
+    joined by spaces; a line of which nothing is left goes.
     """
     if text is None:
         return None
@@ -120,15 +154,19 @@ def cut(text: str | None, gone: list[int] | None, spans: list | None) -> tuple[s
     lines = raw.split(b"\n")
     begins = list(accumulate((len(line) + 1 for line in lines), initial=0))
     taken = sorted(gone)
-    heads = [begins[n] for n in taken]
+    heads, tails = [begins[n] for n in taken], [begins[n + 1] - 1 for n in taken]
     for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        before = bisect_left(heads, end)
-        if before and begins[taken[before - 1] + 1] > start + 1:
-            continue
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(end, merged[-1][1])
-        else:
-            merged.append([start, end])
+        touched = range(bisect_right(tails, start), bisect_left(heads, end))
+        for here, stop in zip([start, *(tails[k] for k in touched)], [*(heads[k] for k in touched), end]):
+            if touched:
+                rest = raw[here:stop]
+                if len(rest.split()) < min_words:
+                    continue
+                here, stop = stop - len(rest.lstrip()), here + len(rest.rstrip())
+            if merged and here <= merged[-1][1]:
+                merged[-1][1] = max(stop, merged[-1][1])
+            else:
+                merged.append([here, stop])
     kept, k = [], 0
     for number, (at, line) in enumerate(zip(begins, lines)):
         stop, here, parts = at + len(line), at, []

@@ -53,7 +53,7 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     release(lines)
     longest = suffixes.agg(F.max("n")).first()[0] or 0
 
-    copies, length = None, 1
+    copies, length, every = None, 1, suffixes
     while length <= longest:
         last = F.get(F.collect_list("rank").over(ahead), F.col("n") - length)
         here = suffixes.withColumn("last", last).where(F.col("n").between(length, 2 * length - 1))
@@ -63,17 +63,19 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
         copies = later if copies is None else copies.unionByName(later)
         length *= 2
         if length <= longest:
-            pairs = suffixes.withColumn("beyond", F.coalesce(F.lead("rank", length // 2).over(run), F.lit(-2**63)))
+            # runs in which no suffix needs that many lines are done
+            going = suffixes.withColumn("most", F.max("n").over(Window.partitionBy("doc_id", "version", "run"))).where(F.col("most") >= length).drop("most")
+            pairs = going.withColumn("beyond", F.coalesce(F.lead("rank", length // 2).over(run), F.lit(-2**63)))
             ranks = _ranks(pairs.select("rank", "beyond"))
             shorter, suffixes = suffixes, store(pairs.join(ranks, ["rank", "beyond"]).drop("rank", "beyond").withColumnRenamed("longer", "rank"))
-            release(shorter, ranks)
+            release(*([ranks] if shorter is every else [ranks, shorter]))
     if copies is None:
         return suffixes.select("doc_id", "version", F.array("line").alias("gone")).where("false")
-    marked = suffixes.select("doc_id", "version", "run", "place", "line").join(
+    marked = every.select("doc_id", "version", "run", "place", "line").join(
         copies, ["doc_id", "version", "run", "place"], "left")
     reach = F.max(F.col("place") + F.col("n")).over(run.rowsBetween(Window.unboundedPreceding, 0))
     gone = store(marked.withColumn("reach", reach).where("reach > place").groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone")))
-    release(suffixes)
+    release(*{id(t): t for t in (every, suffixes)}.values())
     return gone
 
 
@@ -93,12 +95,10 @@ def remove_repeated(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_version"), F.struct("*").alias("row"))
     distinct = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    gone = repeated(distinct, min_words).dropDuplicates(["doc_id", "version"])
-    spans = passages.repeated(distinct.dropDuplicates(["doc_id", "version"]), min_words)
-    marks = gone.join(spans, ["doc_id", "version"], "full")
+    marks = repeated(distinct, min_words).join(passages.repeated(distinct, min_words), ["doc_id", "version"], "full")
     joined = rows.join(marks, (F.col("_id") == F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
-    marked = F.col("doc_id").isNotNull()
-    cut = F.udf(passages.cut, "text string, lines int", useArrow=True)
+    marked = F.col("gone").isNotNull() | F.col("spans").isNotNull()
+    cut = F.udf(lambda text, gone, spans: passages.cut(text, gone, spans, min_words), "text string, lines int", useArrow=True)
     left = joined.withColumn("left", cut(F.when(marked, F.col("row.text")), "gone", "spans"))
     text = F.when(marked, F.col("left.text")).otherwise(F.col("row.text"))
     return left.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
