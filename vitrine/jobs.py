@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (conflicts, dates, delivery, facts, features, gazetteer, loyalty, payments, prices, promises, quality,
+from vitrine.operators import (companions, conflicts, dates, delivery, facts, features, gazetteer, loyalty, payments, prices, promises, quality,
                                reviews, rfm, segments, tiles, timestamps, words)
 from vitrine.operators import orders as order_ops
 from vitrine.plans import backfill, checks, incremental, periods, refresh, reports, scoring
@@ -451,6 +451,11 @@ def delivery_map(spark: SparkSession, folder: str, start_date=None, end_date=Non
     return tiles.delivery_map(read_table(spark, folder, "geo_orders"), _range(spark, folder, start_date, end_date))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the ten others that most of its buyers also bought."""
+    return companions.bought_together(read_table(spark, folder, "merged_data"))
+
+
 def category_review_words(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Per product category, how reviews that use a word score against the category's other written reviews."""
     return words.category_review_words(*(read_table(spark, folder, name) for name in ("sales_reviews", "product_reviews", "orders_merged")),
