@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 BOUGHT_TOGETHER_SQL = """
 WITH purchases AS (
     SELECT DISTINCT customer_unique_id, product_id FROM merged_data WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL),
@@ -32,12 +34,12 @@ def bought_together(merged_data: DataFrame, companions: int = 10) -> DataFrame:
     Buyers are taken as the same if their number and two 64-bit checksums agree.
     """
     purchases = merged_data.select("customer_unique_id", "product_id").dropna().distinct()
-    customers = purchases.agg(F.count_distinct("customer_unique_id").alias("customers"))
     checksum = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "customer_unique_id"))
-    products = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), checksum(1).alias("x"), checksum(2).alias("y")).select(
-        "product_id", F.struct("buyers", "x", "y").alias("audience"))
-
-    baskets = purchases.join(products, "product_id").select("customer_unique_id", "audience").distinct()
+    audiences = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), checksum(1).alias("x"), checksum(2).alias("y"))
+    bought = materialize(purchases.join(audiences.select("product_id", F.struct("buyers", "x", "y").alias("audience")), "product_id"))
+    customers = bought.agg(F.count_distinct("customer_unique_id"))
+    products = bought.select("product_id", "audience").distinct()
+    baskets = bought.select("customer_unique_id", "audience").distinct()
     common = baskets.join(baskets.withColumnRenamed("audience", "other"), "customer_unique_id").groupBy("audience", "other").agg(
         F.count(F.lit(1)).alias("common_buyers"))
 
