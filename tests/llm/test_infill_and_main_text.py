@@ -6,9 +6,11 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vitrine.llm.infill import WaveletMatrix, move_middles, restore
+from vitrine.llm.arrow import text_bytes
+from vitrine.llm.infill import Boundaries, WaveletMatrix, move_middles, restore
 from vitrine.llm.main_text import Page, extract
 
 
@@ -19,6 +21,12 @@ def test_ranks_count_every_code_before_any_place():
         assert matrix.rank(code, ends).tolist() == [int((codes[:end] == code).sum()) for end in ends]
 
 
+def test_cuts_at_the_end_of_slices_of_any_length():
+    for n in range(1, 130):
+        places = Boundaries(*text_bytes(pa.array(["." * n, "a", ""])))
+        assert places.byte_after(np.array([n // 2, 1, 0])).tolist() == [n // 2, n + 1, n + 1]
+
+
 def plain_move(doc_id, text):
     digest = hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
     draws = [int(digest[k:k + 8], 16) for k in range(0, 32, 8)]

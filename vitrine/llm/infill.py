@@ -82,7 +82,8 @@ class Boundaries:
         low, high = self.begin.copy(), self.end.copy()
         while (low < high).any():
             middle = (low + high) // 2
-            enough = self.tokens(middle + 1) - self.before > tokens  # the next token has begun here
+            after = np.minimum(middle + 1, self.end)  # a document whose place is found may stand at its end already
+            enough = self.tokens(after) - self.before > tokens  # the next token has begun here
             low, high = np.where(enough | (low == high), low, middle + 1), np.where(enough, middle, high)
         return low
 
