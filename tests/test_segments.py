@@ -210,3 +210,18 @@ def test_a_fit_that_starts_on_a_sample_ends_on_all_customers(spark, monkeypatch)
     monkeypatch.setattr(segments, "START_SAMPLE", 60)
     z = _z_rows(spark, [tuple(rng.gauss(4 * (n % 4), 1) for _ in range(4)) for n in range(400)])
     _check_partition(segments.assign_clusters(z, segments.fit_kmeans(z)).collect())
+
+
+def test_one_scan_serves_every_number_of_clusters(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    vectors = _z_rows(spark, [(float(k), 0.0, 0.0, 0.0) for k in range(10)])
+    centres = {2: [(0.0,) * 4, (9.0, 0.0, 0.0, 0.0)], 3: [(0.0,) * 4, (5.0, 0.0, 0.0, 0.0), (9.0, 0.0, 0.0, 0.0)]}
+    stats = segments._centre_stats(vectors.mapInArrow(count, vectors.schema), centres, {})
+    assert seen.value == 10
+    assert {k: sizes for k, (sizes, _, _) in stats.items()} == {2: [5, 5], 3: [3, 5, 2]}
