@@ -191,7 +191,8 @@ def pack(docs: DataFrame, definition: bytes, capacity: int = 1024, with_ids: boo
             ranked[k] += each * times
         sequence += times
     # at most as many rows as sizes times patterns, whatever the number of documents
-    plan = spark.createDataFrame(rows, "size bigint, low bigint, high bigint, each bigint, first bigint")
+    columns = np.array(rows, np.int64).reshape(-1, 5).T
+    plan = spark.createDataFrame(pa.table([pa.array(c) for c in columns], ["size", "low", "high", "each", "first"]))
 
     salted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(SPREAD, max(histogram.values(), default=0) // RANKED))))
     parts = salted.groupBy("size", "part").agg(F.count(F.lit(1)).alias("n"))
