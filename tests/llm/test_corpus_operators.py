@@ -136,6 +136,21 @@ def test_repeated_passages_equal_brute_force(spark):
     assert len(expected) > 50 and {(r.doc_id, at) for r in found for s in r.spans for at in range(s.start, s.end)} == expected
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pool = ["a", "b c", " d e f ", "g  h", "i j k l m", "", "  ", "\t"]
+    docs = [(i, 0, "\n".join(rng.choice(pool, int(rng.integers(0, 14))))) for i in range(50)]
+    first, expected = {}, set()
+    for i, _, text in docs:
+        lines = [line.strip(" ") for line in text.split("\n") if line.strip(" ")]
+        for k in range(len(lines)):
+            n = next((n for n in range(1, len(lines) - k + 1) if sum(x.count(" ") + 1 for x in lines[k:k + n]) >= 9), None)
+            if n and first.setdefault(tuple(lines[k:k + n]), (i, k)) != (i, k):
+                expected.update((i, place) for place in range(k, k + n))
+    found = repeated_lines.repeated(spark.createDataFrame([*docs, docs[7]], "doc_id bigint, version bigint, text string"), 9).collect()
+    assert len(expected) > 20 and {(r.doc_id, place) for r in found for place in r.gone} == expected
+
+
 def test_near_duplicate_documents_equal_brute_force(make_docs, sentence):
     base = sentence(1, 100).split()
     edit = lambda *places: " ".join("edited" if k in places else w for k, w in enumerate(base))

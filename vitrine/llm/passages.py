@@ -141,24 +141,32 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     return spans
 
 
-def cut(text: str | None, gone: list[int] | None, spans: list | None, min_words: int) -> tuple[str, int] | None:
-    """The text without the lines ``gone`` and the bytes in ``spans``, and how many lines went whole.
+def cut(text: str | None, gone: list[int] | None, starts: list[int] | None, ends: list[int] | None, min_words: int) -> tuple[str, int] | None:
+    """The text without the lines ``gone`` and the spans of bytes, and how many lines went whole.
 
-    Of a span that touches one of the lines ``gone``, what is beside them goes
-    only if it has ``min_words`` words by itself.  What is left of a line is
-    joined by spaces; a line of which nothing is left goes.
+    ``gone`` has places among the lines that are not blank.  Of a span that
+    touches one of them, what is beside them goes only if it has ``min_words``
+    words by itself.  What is left of a line is joined by spaces; a line of which
+    nothing is left goes.
     """
     if text is None:
         return None
-    raw, gone, merged = text.encode(), set(gone or ()), []
+    raw, merged = text.encode(), []
     lines = raw.split(b"\n")
     begins = list(accumulate((len(line) + 1 for line in lines), initial=0))
-    taken = sorted(gone)
+    filled = [n for n, line in enumerate(lines) if line.strip(b" ")] if gone else []
+    taken = sorted(filled[place] for place in gone or ())
+    gone = set(taken)
     heads, tails = [begins[n] for n in taken], [begins[n + 1] - 1 for n in taken]
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+    # where all lines are gone, nothing is left for the spans
+    for start, end in sorted(zip(starts or (), ends or ())) if not taken or len(gone) < len(filled) else ():
+        if merged and merged[-1][0] <= start and end <= merged[-1][1]:
+            continue
         touched = range(bisect_right(tails, start), bisect_left(heads, end))
-        for here, stop in zip([start, *(tails[k] for k in touched)], [*(heads[k] for k in touched), end]):
+        for here, stop in zip([start, *(tails[k] for k in touched)], [*(heads[k] for k in touched), end]) if touched else ((start, end),):
             if touched:
+                if stop - here < 2 * min_words - 1:  # too short for so many words
+                    continue
                 rest = raw[here:stop]
                 if len(rest.split()) < min_words:
                     continue

@@ -10,12 +10,13 @@ from vitrine.llm.storage import release, store
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each document's lines that are not blank: ``place`` among them, ``line`` in the text, ``name`` and ``words``."""
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text"))),
-                     lambda x: x["text"] != "")
-    words = F.length("l.text") - F.length(F.replace("l.text", F.lit(" "), F.lit(""))) + 1
-    return docs.select("doc_id", "version", F.posexplode(lines).alias("place", "l")).select(
-        "doc_id", "version", "place", "l.line", F.xxhash64("l.text").alias("name"), words.alias("words"))
+    """Each document's lines that are not blank: ``place`` among them, ``name`` and ``words``."""
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    text = F.trim("line")
+    words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    # the outer form, since Spark works out the array of the other once more to leave out empty ones
+    return docs.select("doc_id", "version", F.posexplode_outer(lines).alias("place", "line")).where("line is not null").select(
+        "doc_id", "version", "place", F.xxhash64(text).alias("name"), words.alias("words"))
 
 
 def _ranks(pairs: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _ranks(pairs: DataFrame) -> DataFrame:
 
 
 def repeated(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines in later copies of repeated passages: ``doc_id``, ``version`` and ``gone``, an array of line numbers.
+    """Lines in later copies of repeated passages: ``doc_id``, ``version`` and ``gone``, an array of places among the lines that are not blank.
 
     A suffix is a document from one line on, as far as its lines occur elsewhere
     too.  Prefix doubling ranks all suffixes by their first line, then by two,
@@ -38,24 +39,25 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     suffix, n is the least that makes ``min_words`` words; all but the interval's
     first suffix are later copies, and overlapping copies join to the whole run.
     """
-    lines = store(_lines(docs).dropDuplicates(["doc_id", "version", "place"]))
+    lines = store(_lines(docs))
     names = lines.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
     along = Window.partitionBy("doc_id", "version").orderBy("place")
-    runs = lines.join(names, "name", "left_semi").withColumn("run", F.col("place") - F.row_number().over(along))
-    run = Window.partitionBy("doc_id", "version", "run").orderBy("place")
-    ahead = run.rowsBetween(0, min_words - 1)
-    runs = runs.withColumn("total", F.sum("words").over(run))
-    needed = F.size(F.filter(F.collect_list("total").over(ahead), lambda t: t - F.col("total") + F.col("words") < min_words)) + 1
-    left = F.count(F.lit(1)).over(ahead)
-    suffixes = store(runs.withColumns({"needed": needed, "left": left}).select(
-        "doc_id", "version", "run", "place", "line", F.col("name").alias("rank"),
-        F.when(F.col("needed") <= F.col("left"), F.col("needed")).alias("n")))
+    again = lines.join(names, "name", "left_semi").repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "place"])
+    in_run = Window.partitionBy("doc_id", "version", "run")
+    run = in_run.orderBy("place")
+    runs = again.withColumn("run", F.col("place") - F.row_number().over(along)).withColumns(
+        {"before": F.sum("words").over(run) - F.col("words"), "total": F.sum("words").over(in_run)})
+    # a suffix's first min_words words lie in the lines that begin within them
+    needed = F.count(F.lit(1)).over(in_run.orderBy("before").rangeBetween(0, min_words - 1))
+    suffixes = store(runs.withColumn("needed", needed).select(
+        "doc_id", "version", "run", "place", F.col("name").alias("rank"),
+        F.when(F.col("total") - F.col("before") >= min_words, F.col("needed")).alias("n")))
     release(lines)
     longest = suffixes.agg(F.max("n")).first()[0] or 0
 
     copies, length, every = None, 1, suffixes
     while length <= longest:
-        last = F.get(F.collect_list("rank").over(ahead), F.col("n") - length)
+        last = F.get(F.collect_list("rank").over(run.rowsBetween(0, length - 1)), (F.col("n") - length).cast("int"))
         here = suffixes.withColumn("last", last).where(F.col("n").between(length, 2 * length - 1))
         first = here.groupBy("n", "rank", "last").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"), F.count(F.lit(1)).alias("c"))
         later = store(here.join(first.where("c > 1"), ["n", "rank", "last"]).where(
@@ -70,11 +72,11 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
             shorter, suffixes = suffixes, store(pairs.join(ranks, ["rank", "beyond"]).drop("rank", "beyond").withColumnRenamed("longer", "rank"))
             release(*([ranks] if shorter is every else [ranks, shorter]))
     if copies is None:
-        return suffixes.select("doc_id", "version", F.array("line").alias("gone")).where("false")
-    marked = every.select("doc_id", "version", "run", "place", "line").join(
+        return suffixes.select("doc_id", "version", F.array("place").alias("gone")).where("false")
+    marked = every.select("doc_id", "version", "run", "place").join(
         copies, ["doc_id", "version", "run", "place"], "left")
     reach = F.max(F.col("place") + F.col("n")).over(run.rowsBetween(Window.unboundedPreceding, 0))
-    gone = store(marked.withColumn("reach", reach).where("reach > place").groupBy("doc_id", "version").agg(F.collect_list("line").alias("gone")))
+    gone = store(marked.withColumn("reach", reach).where("reach > place").groupBy("doc_id", "version").agg(F.collect_list("place").alias("gone")))
     release(*{id(t): t for t in (every, suffixes)}.values())
     return gone
 
@@ -98,8 +100,8 @@ def remove_repeated(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marks = repeated(distinct, min_words).join(passages.repeated(distinct, min_words), ["doc_id", "version"], "full")
     joined = rows.join(marks, (F.col("_id") == F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
     marked = F.col("gone").isNotNull() | F.col("spans").isNotNull()
-    cut = F.udf(lambda text, gone, spans: passages.cut(text, gone, spans, min_words), "text string, lines int", useArrow=True)
-    left = joined.withColumn("left", cut(F.when(marked, F.col("row.text")), "gone", "spans"))
+    cut = F.udf(lambda text, gone, starts, ends: passages.cut(text, gone, starts, ends, min_words), "text string, lines int", useArrow=True)
+    left = joined.withColumn("left", cut(F.when(marked, F.col("row.text")), "gone", "spans.start", "spans.end"))
     text = F.when(marked, F.col("left.text")).otherwise(F.col("row.text"))
     return left.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
                        F.coalesce("left.lines", F.lit(0)).alias("lines_removed"))
