@@ -136,6 +136,21 @@ def test_repeated_passages_equal_brute_force(spark):
     assert len(expected) > 50 and {(r.doc_id, at) for r in found for s in r.spans for at in range(s.start, s.end)} == expected
 
 
+def test_passages_are_compared_one_by_one_only_where_most_of_their_words_repeat(make_docs, sentence, monkeypatch):
+    sizes, store = [], passages.store
+
+    def counted(table):
+        stored = store(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passages, "store", counted)
+    shared = sentence(1, 30)
+    docs = make_docs([(k, f"{sentence(2 * k + 2, 60)} {shared} {sentence(2 * k + 3, 60)}") for k in range(20)]).select("doc_id", F.lit(0).cast("bigint").alias("version"), "text")
+    assert passages.repeated(docs, 50).count() == 0
+    assert max(sizes) == sizes[0]  # no table has more rows than there are blocks
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     pool = ["a", "b c", " d e f ", "g  h", "i j k l m", "", "  ", "\t"]

@@ -77,18 +77,22 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     Neighbouring passages with the same anchor are compared as one block.  All
     passages of a block that occurred before are later copies.  Passages are
     compared one by one only in the first copies of blocks that differ but share
-    an anchor, as around an edited word.
+    an anchor, as around an edited word, and there only where the words that a
+    few neighbouring passages have in common, their core, occur again.
     """
-    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint, place int"
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version bigint"
+    step = max(min_words // 6, 1)
 
-    def rows(batch: pa.RecordBatch, words: Words, first: np.ndarray, last: np.ndarray, **named: np.ndarray) -> pa.RecordBatch:
+    def located(batch: pa.RecordBatch, words: Words, first: np.ndarray, last: np.ndarray, **named: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The documents of the passages from ``first`` to ``last``, and where these stand in them."""
         owner = np.searchsorted(words.first, first, "right") - 1
         begins = text_bytes(batch["text"])[1][owner]
         numbers = {"place": first - words.first[owner], "windows": last - first + 1,
                    "start": words.starts[first] - begins, "end": words.ends[last + min_words - 1] - begins}
-        return pa.RecordBatch.from_pydict(
-            {"doc_id": batch["doc_id"].take(pa.array(owner)), "version": batch["version"].take(pa.array(owner))}
-            | {k: pa.array(v.astype(np.int32)) for k, v in numbers.items()} | {k: pa.array(v.view(np.int64)) for k, v in named.items()})
+        return owner, {k: pa.array(v.astype(np.int32)) for k, v in numbers.items()} | {k: pa.array(v.view(np.int64)) for k, v in named.items()}
+
+    def rows(batch: pa.RecordBatch, owner: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({k: batch[k].take(pa.array(owner)) for k in ("doc_id", "version")} | columns)
 
     def find_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold=False)
@@ -98,7 +102,7 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
             edges = np.flatnonzero(np.diff(found.at, prepend=-1, append=-1)) if len(found.at) else np.zeros(1, np.int64)
             first, last = edges[:-1], edges[1:] - 1
             block = mix(found.names[first] * _ODD + found.names[last]) + (last - first).astype(np.uint64)
-            yield rows(batch, words, found.places[first], found.places[last], anchor=found.anchors[first], name=block)
+            yield rows(batch, *located(batch, words, found.places[first], found.places[last], anchor=found.anchors[first], name=block))
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold=False)
@@ -112,8 +116,16 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
             np.add.at(wanted, first, 1)
             np.add.at(wanted, first + blocks.field("windows").to_numpy(), -1)
             taken = np.cumsum(wanted)[found.places] > 0
-            places = found.places[taken]
-            yield rows(batch, words, places, places, anchor=found.anchors[taken], name=found.names[taken])
+            places, at = found.places[taken], found.at[taken]
+            if not len(places):
+                continue
+            # equal passages begin equally far before their anchors, so they have equal cores
+            core = at - (at - places) // step * step
+            edges = np.flatnonzero((np.diff(core, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
+            owner, columns = located(batch, words, places, places, name=found.names[taken])
+            parts = pa.ListArray.from_arrays(pa.array([*edges, len(places)], pa.int32()), pa.StructArray.from_arrays([*columns.values()], [*columns]))
+            anchors = names(words.hashes, min_words - step + 1)[core[edges]]
+            yield rows(batch, owner[edges], {"anchor": pa.array(anchors.view(np.int64)), "passages": parts})
 
     def with_first(found: DataFrame) -> DataFrame:
         """``found`` with ``later``, whether a copy came before, and ``overlaps``, whether it reaches into this one."""
@@ -124,20 +136,27 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
             "later": F.coalesce(~same | (ahead >= min_words), F.lit(False)),
             "overlaps": F.coalesce(same & ahead.between(1, min_words - 1), F.lit(False))}).drop("first")
 
-    schema = f"{key}, windows int, start int, end int, anchor bigint, name bigint"
-    found = store(docs.select("doc_id", "version", "text").mapInArrow(find_blocks, schema))
-    again = store(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
-    near = store(found.join(again, "anchor", "left_semi"))
-    release(found, again)
+    def sharing(found: DataFrame) -> DataFrame:
+        """The rows whose anchor occurs again."""
+        found = store(found)
+        again = store(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+        near = store(found.join(again, "anchor", "left_semi"))
+        release(found, again)
+        return near
+
+    near = sharing(docs.select("doc_id", "version", "text").mapInArrow(
+        find_blocks, f"{key}, place int, windows int, start int, end int, anchor bigint, name bigint"))
     blocks = store(with_first(near))
     release(near)
     firsts = blocks.where("not later")
     differ = firsts.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b"), F.max("overlaps").alias("overlaps")).where("a <> b or overlaps")
     unsure = firsts.join(differ, "anchor", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "windows")).alias("blocks"))
-    passages = store(docs.join(unsure, ["doc_id", "version"]).select("doc_id", "version", "text", "blocks").mapInArrow(find_passages, schema))
+    parts = sharing(docs.join(unsure, ["doc_id", "version"]).select("doc_id", "version", "text", "blocks").mapInArrow(
+        find_passages, f"{key}, anchor bigint, passages array<struct<place int, windows int, start int, end int, name bigint>>"))
+    passages = parts.select("doc_id", "version", "anchor", F.inline("passages"))
     copies = with_first(passages).unionByName(blocks).where("later")
     spans = store(copies.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    release(passages, blocks)
+    release(parts, blocks)
     return spans
 
 

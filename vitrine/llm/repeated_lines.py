@@ -11,12 +11,11 @@ from vitrine.llm.storage import release, store
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each document's lines that are not blank: ``place`` among them, ``name`` and ``words``."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    text = F.trim("line")
-    words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    lines = F.array_remove(F.transform(F.split("text", "\n"), lambda x: F.trim(x)), "")
+    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     # the outer form, since Spark works out the array of the other once more to leave out empty ones
     return docs.select("doc_id", "version", F.posexplode_outer(lines).alias("place", "line")).where("line is not null").select(
-        "doc_id", "version", "place", F.xxhash64(text).alias("name"), words.alias("words"))
+        "doc_id", "version", "place", F.xxhash64("line").alias("name"), words.alias("words"))
 
 
 def _ranks(pairs: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def repeated(docs: DataFrame, min_words: int) -> DataFrame:
     in_run = Window.partitionBy("doc_id", "version", "run")
     run = in_run.orderBy("place")
     runs = again.withColumn("run", F.col("place") - F.row_number().over(along)).withColumns(
-        {"before": F.sum("words").over(run) - F.col("words"), "total": F.sum("words").over(in_run)})
+        {"before": F.sum("words").over(run) - F.col("words"), "total": F.sum("words").over(in_run)}).where(F.col("total") >= min_words)
     # a suffix's first min_words words lie in the lines that begin within them
     needed = F.count(F.lit(1)).over(in_run.orderBy("before").rangeBetween(0, min_words - 1))
     suffixes = store(runs.withColumn("needed", needed).select(
